@@ -43,8 +43,9 @@ def product_brand_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.product_brand_ids(_kept(spark, data_dir))
 
 
-KEPT_CTE = "kept AS (SELECT * FROM shop_events WHERE price IS DISTINCT FROM 0.0)"
-LOOKUP_CTES = f"""{KEPT_CTE},
+def lookup_ctes(source: str = "shop_events") -> str:
+    """SQL common table expressions of the kept events and their four lookups, over ``source``."""
+    return f"""kept AS (SELECT * FROM {source} WHERE price IS DISTINCT FROM 0.0),
 pp AS (SELECT product_id, CAST(count(*) AS BIGINT) AS product_popularity FROM kept GROUP BY product_id),
 bp AS (SELECT brand, CAST(count(*) AS BIGINT) AS brand_popularity FROM kept WHERE brand IS NOT NULL GROUP BY brand),
 sa AS (SELECT user_session, CAST(count(product_id) AS BIGINT) AS session_activity
@@ -52,6 +53,9 @@ sa AS (SELECT user_session, CAST(count(product_id) AS BIGINT) AS session_activit
 mix AS (SELECT product_id, brand, CAST(row_number() OVER (ORDER BY product_id, brand) - 1 AS BIGINT) AS product_brand_mix
         FROM (SELECT DISTINCT product_id, brand FROM kept WHERE brand IS NOT NULL) d)"""
 
+
+LOOKUP_CTES = lookup_ctes()
+
 PRODUCT_POPULARITY_SQL = f"WITH {LOOKUP_CTES} SELECT * FROM pp"
 BRAND_POPULARITY_SQL = f"WITH {LOOKUP_CTES} SELECT * FROM bp"
 SESSION_ACTIVITY_SQL = f"WITH {LOOKUP_CTES} SELECT * FROM sa"
@@ -59,7 +63,10 @@ PRODUCT_BRAND_IDS_SQL = f"WITH {LOOKUP_CTES} SELECT * FROM mix"
 
 YEAR_WEEK_SQL = "CAST(isoyear(CAST(event_time AS DATE)) * 100 + week(CAST(event_time AS DATE)) AS INTEGER)"
 
-PANEL_CTES = f"""{LOOKUP_CTES},
+def panel_ctes(source: str = "shop_events") -> str:
+    """SQL common table expressions up to the weekly panel (``panel``), its rolling sums
+    (``rolled``) and the labelled rows (``labelled``), over the events in ``source``."""
+    return f"""{lookup_ctes(source)},
 ev AS (
   SELECT k.event_seq, k.event_type, k.product_id, k.category_id, k.price,
          pp.product_popularity, bp.brand_popularity,
@@ -96,6 +103,9 @@ rolled AS (
 labelled AS (SELECT * FROM rolled WHERE purchase <> 0)"""
 
 
+PANEL_CTES = panel_ctes()
+
+
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.weekly_panel(shop_events(spark, data_dir))
 
