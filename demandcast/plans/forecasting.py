@@ -109,12 +109,16 @@ walk AS (
   SELECT w.* EXCLUDE (node),
          CASE WHEN {_FEATURE_OF_NODE_SQL} <= nd.threshold THEN nd.left_node ELSE nd.right_node END AS node
   FROM walk w JOIN n nd ON nd.model_id = w.model_id AND nd.tree = w.tree AND nd.node = w.node
-  WHERE nd.feature IS NOT NULL)
-SELECT w.model_id, w.year_week, w.product_id, w.category_id, w.price,
-       avg(leaf.value) * {_span_sql('w.lo_label', 'w.hi_label')} + w.lo_label AS predicted
-FROM walk w JOIN n leaf ON leaf.model_id = w.model_id AND leaf.tree = w.tree AND leaf.node = w.node
-WHERE leaf.feature IS NULL
-GROUP BY w.model_id, w.year_week, w.product_id, w.category_id, w.price, w.lo_label, w.hi_label"""
+  WHERE nd.feature IS NOT NULL),
+leaves AS (
+  SELECT w.model_id, w.year_week, w.product_id, w.category_id, w.price, avg(leaf.value) AS s
+  FROM walk w JOIN n leaf ON leaf.model_id = w.model_id AND leaf.tree = w.tree AND leaf.node = w.node
+  WHERE leaf.feature IS NULL
+  GROUP BY w.model_id, w.year_week, w.product_id, w.category_id, w.price)
+SELECT x.model_id, x.year_week, x.product_id, x.category_id, x.price,
+       l.s * {_span_sql('x.lo_label', 'x.hi_label')} + x.lo_label AS predicted
+FROM x LEFT JOIN leaves l ON l.model_id = x.model_id AND l.year_week = x.year_week AND l.product_id = x.product_id
+                          AND l.category_id = x.category_id AND l.price = x.price"""
 
 
 # ---------------------------------------------------------------- scoring
