@@ -118,6 +118,15 @@ def _count_type(t: str) -> Column:
     return F.count_if(F.col("event_type") == t).cast("bigint")
 
 
+# Largest lookup table, in rows, that is broadcast to the event scan; beyond it the join shuffles.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a materialised lookup table for broadcast when its row count is at most ``max_rows``."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def weekly_panel(events: DataFrame) -> DataFrame:
     """One row per ISO week, product, category and price of kept, priced events.
 
@@ -126,21 +135,33 @@ def weekly_panel(events: DataFrame) -> DataFrame:
     (0 if none; the mix is -1 for a null brand); session_activity summed over
     the group's events; Week_Part 1 when more events fall at the weekend than
     on weekdays; and the count of each event type.
+
+    Plan: each event takes its product-brand id (a map-side join with the
+    catalogue-sized id table when it is small enough) and its session's size
+    (a shuffle join, since sessions grow with the log; sessionless events skip
+    it). The weekly aggregation then carries only fixed-width values, so it
+    stays a hash aggregation with map-side combining; brand and product
+    popularity are joined to the aggregated panel afterwards.
     """
     kept = drop_zero_price(events)
     pairs = product_brand_counts(kept).checkpoint(eager=True)
+    mix = product_brand_ids(kept, pairs).checkpoint(eager=True)
     sizes = session_activity(kept)
 
-    base = kept.where(F.col("price").isNotNull()).select(
-        "event_seq",
-        "event_type",
-        "product_id",
-        "category_id",
-        "price",
-        "brand",
-        "user_session",
-        year_week(event_date("event_time")).alias("year_week"),
-        week_part("event_time").alias("_weekend"),
+    base = (
+        kept.where(F.col("price").isNotNull())
+        .select(
+            "event_seq",
+            "event_type",
+            "product_id",
+            "category_id",
+            "price",
+            "brand",
+            "user_session",
+            year_week(event_date("event_time")).alias("year_week"),
+            week_part("event_time").alias("_weekend"),
+        )
+        .join(broadcast_if_small(mix), ["product_id", "brand"], "left")
     )
     # Sessionless events skip the shuffle join and add 0; the rest take their session's size.
     with_session = base.where(F.col("user_session").isNotNull()).join(sizes, "user_session", "inner")
@@ -150,9 +171,10 @@ def weekly_panel(events: DataFrame) -> DataFrame:
     joined = with_session.unionByName(without_session)
 
     seq = F.col("event_seq")
+    mix_id = F.col("product_brand_mix")
     grouped = joined.groupBy(*PANEL_KEYS).agg(
-        F.min_by("brand", F.when(F.col("brand").isNotNull(), seq)).alias("_first_brand"),
-        F.min_by(F.struct("brand"), seq)["brand"].alias("_lead_brand"),
+        F.min_by(mix_id, F.when(mix_id.isNotNull(), seq)).alias("_first_branded"),
+        F.min_by(F.coalesce(mix_id, F.lit(-1)), seq).alias("_lead_mix"),
         F.sum("session_activity").cast("bigint").alias("session_activity"),
         F.sum("_weekend").alias("_weekend_n"),
         F.count(F.lit(1)).alias("_n"),
@@ -160,13 +182,10 @@ def weekly_panel(events: DataFrame) -> DataFrame:
     )
 
     prod = product_popularity(kept, pairs)
-    brand = brand_popularity(kept, pairs).withColumnRenamed("brand", "_first_brand")
-    mix = product_brand_ids(kept, pairs).withColumnRenamed("brand", "_lead_brand")
-    panel = (
-        grouped.join(prod, "product_id", "left")
-        .join(brand, "_first_brand", "left")
-        .join(mix, ["product_id", "_lead_brand"], "left")
+    brand_of_pair = mix.join(brand_popularity(kept, pairs), "brand").select(
+        F.col("product_brand_mix").alias("_first_branded"), "brand_popularity"
     )
+    panel = grouped.join(prod, "product_id", "left").join(brand_of_pair, "_first_branded", "left")
     return panel.select(
         F.col("year_week").cast("int"),
         "product_id",
@@ -176,7 +195,7 @@ def weekly_panel(events: DataFrame) -> DataFrame:
         F.coalesce("brand_popularity", F.lit(0)).cast("bigint").alias("brand_popularity"),
         "session_activity",
         F.when(F.col("_weekend_n") * 2 > F.col("_n"), 1).otherwise(0).cast("int").alias("Week_Part"),
-        F.coalesce("product_brand_mix", F.lit(-1)).cast("bigint").alias("product_brand_mix"),
+        F.col("_lead_mix").cast("bigint").alias("product_brand_mix"),
         "view",
         "purchase",
         "remove_from_cart",
