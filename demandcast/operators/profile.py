@@ -90,3 +90,27 @@ def late_arrivals(events: DataFrame) -> DataFrame:
         F.count_if(late).cast("bigint").alias("late_rows"),
         F.min(F.when(late, F.col("event_time"))).alias("earliest_late_time"),
     )
+
+
+def brand_variants(events: DataFrame) -> DataFrame:
+    """Brands typed several ways: per brand folded to lower case without outer spaces, its variants.
+
+    One row per folded name with two or more distinct spellings: the number of
+    spellings, the spellings themselves (sorted) and the events they carry.
+    The report shows which brand keys the popularity features keep apart.
+    """
+    folded = F.lower(F.regexp_replace(F.col("brand"), r"^\s+|\s+$", ""))
+    per_spelling = (
+        events.where(F.col("brand").isNotNull())
+        .groupBy(folded.alias("brand_key"), "brand")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_spelling.groupBy("brand_key")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.sort_array(F.collect_list("brand")).alias("variants"),
+            F.sum("n").cast("bigint").alias("events"),
+        )
+        .where(F.col("spellings") >= 2)
+    )

@@ -212,3 +212,40 @@ s AS (SELECT CAST(purchase AS DOUBLE) AS y,
              CAST(lag(purchase) OVER (PARTITION BY product_id, category_id ORDER BY year_week, price) AS DOUBLE) AS p
       FROM rolled)
 SELECT {metrics_sql()} FROM s WHERE y <> 0 AND p IS NOT NULL"""
+
+
+def forecast_bias(forecasts: DataFrame, events: DataFrame) -> DataFrame:
+    """Per run and forecast week: rows scored, mean signed error (forecast minus actual) and mean actual.
+
+    Same selection as ``score_forecasts``: the latest forecast per key, a
+    usable prediction and a non-zero actual.
+    """
+    latest = latest_forecasts(forecasts)
+    p = F.col("predicted")
+    scored = (
+        latest.where(p.isNotNull() & ~F.isnan(p))
+        .join(weekly_actuals(events), list(PANEL_KEYS), "inner")
+        .where(F.col("actual") != 0)
+    )
+    return scored.groupBy("run_id", "year_week").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg(p - F.col("actual")).alias("mean_error"),
+        F.avg(F.col("actual").cast("double")).alias("mean_actual"),
+    )
+
+
+def forecast_bias_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_bias(weekly_forecasts(spark, data_dir), shop_events(spark, data_dir))
+
+
+FORECAST_BIAS_BY_WEEK_SQL = f"""WITH {PRICED_CTE},
+act AS (SELECT year_week, product_id, category_id, price, count(*) FILTER (WHERE event_type = 'purchase') AS y
+        FROM pr GROUP BY 1, 2, 3, 4),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, year_week, product_id, category_id, price
+                                                       ORDER BY made_at DESC, forecast_id DESC) AS rn
+                          FROM weekly_forecasts) q WHERE rn = 1)
+SELECT l.run_id, l.year_week, CAST(count(*) AS BIGINT) AS n_scored, avg(l.predicted - a.y) AS mean_error,
+       avg(CAST(a.y AS DOUBLE)) AS mean_actual
+FROM latest l JOIN act a USING (year_week, product_id, category_id, price)
+WHERE l.predicted IS NOT NULL AND NOT isnan(l.predicted) AND a.y <> 0
+GROUP BY l.run_id, l.year_week"""

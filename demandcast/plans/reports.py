@@ -307,3 +307,17 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows,
        CAST(count(*) - count(category_code) AS BIGINT) AS null_category_code
 FROM shop_events
 """
+
+
+def brand_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands written in several spellings (case or outer white space) and their event counts."""
+    return profile.brand_variants(shop_events(spark, data_dir))
+
+
+BRAND_VARIANTS_SQL = """
+SELECT brand_key, CAST(count(*) AS BIGINT) AS spellings, list_sort(list(brand)) AS variants,
+       CAST(sum(n) AS BIGINT) AS events
+FROM (SELECT lower(regexp_replace(brand, '^\\s+|\\s+$', '', 'g')) AS brand_key, brand, count(*) AS n
+      FROM shop_events WHERE brand IS NOT NULL GROUP BY 1, 2) s
+GROUP BY brand_key HAVING count(*) >= 2
+"""
