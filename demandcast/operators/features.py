@@ -127,7 +127,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def weekly_panel(events: DataFrame) -> DataFrame:
+def weekly_panel(events: DataFrame, lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per ISO week, product, category and price of kept, priced events.
 
     Columns: the four keys; product_popularity, brand_popularity and
@@ -136,16 +136,29 @@ def weekly_panel(events: DataFrame) -> DataFrame:
     the group's events; Week_Part 1 when more events fall at the weekend than
     on weekdays; and the count of each event type.
 
-    Plan: each event takes its product-brand id (a map-side join with the
-    catalogue-sized id table when it is small enough) and its session's size
-    (a shuffle join, since sessions grow with the log; sessionless events skip
-    it). The weekly aggregation then carries only fixed-width values, so it
-    stays a hash aggregation with map-side combining; brand and product
-    popularity are joined to the aggregated panel afterwards.
+    Plan: each event takes its product-brand id and brand popularity (map-side
+    joins with the catalogue-sized tables when their row counts allow) and its
+    session's size (a shuffle join, since sessions grow with the log;
+    sessionless events skip it). The weekly aggregation then carries only
+    fixed-width values, so it stays a hash aggregation with map-side
+    combining; product popularity is joined to the aggregated panel.
+
+    ``lookups`` may supply saved ``product_popularity``, ``brand_popularity``
+    and ``product_brand_ids`` tables (as written by a training job) instead of
+    computing them from ``events``; unseen products and brands then get
+    popularity 0 and id -1 (a group takes the first brand popularity that
+    exists). Session activity always comes from ``events``.
     """
     kept = drop_zero_price(events)
-    pairs = product_brand_counts(kept).checkpoint(eager=True)
-    mix = product_brand_ids(kept, pairs).checkpoint(eager=True)
+    if lookups is None:
+        pairs = product_brand_counts(kept).checkpoint(eager=True)
+        mix = product_brand_ids(kept, pairs).checkpoint(eager=True)
+        prod = product_popularity(kept, pairs)
+        brands = brand_popularity(kept, pairs)
+    else:
+        mix = lookups["product_brand_ids"]
+        prod = lookups["product_popularity"]
+        brands = lookups["brand_popularity"]
     sizes = session_activity(kept)
 
     base = (
@@ -162,6 +175,7 @@ def weekly_panel(events: DataFrame) -> DataFrame:
             week_part("event_time").alias("_weekend"),
         )
         .join(broadcast_if_small(mix), ["product_id", "brand"], "left")
+        .join(broadcast_if_small(brands), "brand", "left")
     )
     # Sessionless events skip the shuffle join and add 0; the rest take their session's size.
     with_session = base.where(F.col("user_session").isNotNull()).join(sizes, "user_session", "inner")
@@ -173,7 +187,7 @@ def weekly_panel(events: DataFrame) -> DataFrame:
     seq = F.col("event_seq")
     mix_id = F.col("product_brand_mix")
     grouped = joined.groupBy(*PANEL_KEYS).agg(
-        F.min_by(mix_id, F.when(mix_id.isNotNull(), seq)).alias("_first_branded"),
+        F.min_by("brand_popularity", F.when(F.col("brand_popularity").isNotNull(), seq)).alias("brand_popularity"),
         F.min_by(F.coalesce(mix_id, F.lit(-1)), seq).alias("_lead_mix"),
         F.sum("session_activity").cast("bigint").alias("session_activity"),
         F.sum("_weekend").alias("_weekend_n"),
@@ -181,11 +195,7 @@ def weekly_panel(events: DataFrame) -> DataFrame:
         *[_count_type(t).alias(t) for t in ("view", "purchase", "remove_from_cart", "cart")],
     )
 
-    prod = product_popularity(kept, pairs)
-    brand_of_pair = mix.join(brand_popularity(kept, pairs), "brand").select(
-        F.col("product_brand_mix").alias("_first_branded"), "brand_popularity"
-    )
-    panel = grouped.join(prod, "product_id", "left").join(brand_of_pair, "_first_branded", "left")
+    panel = grouped.join(prod, "product_id", "left")
     return panel.select(
         F.col("year_week").cast("int"),
         "product_id",

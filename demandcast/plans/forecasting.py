@@ -36,6 +36,29 @@ def forecast_panel(events: DataFrame) -> DataFrame:
     return feat.rolling_sums(feat.weekly_panel(events))
 
 
+def read_bundle_lookups(spark: SparkSession, bundle: str) -> dict[str, DataFrame]:
+    """The lookup tables a training job saved beside its model."""
+    names = ("product_popularity", "brand_popularity", "product_brand_ids")
+    return {n: spark.read.parquet(f"{bundle}/lookups/{n}") for n in names}
+
+
+def forecast_with_bundle(spark: SparkSession, bundle: str, events: DataFrame) -> DataFrame:
+    """Forecast new events with a saved training bundle: its lookups, scaler ranges and model.
+
+    The feature steps are repeated on ``events`` with the saved lookup tables
+    (unseen products and brands get popularity 0 and id -1, session activity is
+    recounted); a bundle with ``nodes`` is a forest (unrounded forecasts),
+    otherwise a linear model (rounded forecasts).
+    """
+    from demandcast.session import path_exists
+
+    panel = feat.rolling_sums(feat.weekly_panel(events, read_bundle_lookups(spark, bundle))).checkpoint(eager=True)
+    terms = spark.read.parquet(f"{bundle}/terms")
+    if path_exists(spark, f"{bundle}/nodes"):
+        return saved_models.forecast_forest(panel, terms, spark.read.parquet(f"{bundle}/nodes"))
+    return saved_models.forecast_linear(panel, terms)
+
+
 def _new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_events(spark, data_dir).where(F.col("src_file").isin(*TEST_FILES))
 

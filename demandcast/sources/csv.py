@@ -43,3 +43,16 @@ def union_periods(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         result = result.unionByName(f, allowMissingColumns=True)
     return result
+
+
+def read_events(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
+    """Typed events from monthly CSV files: lines that pass validation, fields bound by header name.
+
+    Use ``demandcast.sources.ingest.quarantine`` on the validated lines to keep
+    the failures.
+    """
+    from demandcast.sources import ingest
+
+    lines = read_event_lines(spark, paths, sep).withColumn("line_no", F.lit(None).cast("bigint"))
+    typed = ingest.typed_events(ingest.validate_lines(lines))
+    return typed.drop("line_no")

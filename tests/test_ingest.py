@@ -91,3 +91,13 @@ def test_repeated_batch_is_a_no_op(spark, sf001):
     before = sorted(tuple(r) for r in jobs.current_counts(spark, store).collect())
     assert not jobs.upsert_file(spark, events, store, "2019-Oct.csv")
     assert sorted(tuple(r) for r in jobs.current_counts(spark, store).collect()) == before
+
+
+def test_read_events_from_csv(spark, sf001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "files")
+    lines = event_lines(spark, sf001)
+    csv.write_event_csv(lines, folder)
+    typed = csv.read_events(spark, folder)
+    expected = ingest.typed_events(ingest.validate_lines(lines))
+    assert typed.count() == expected.count()
+    assert "line_no" not in typed.columns and dict(typed.dtypes)["event_time"] == "timestamp_ntz"
