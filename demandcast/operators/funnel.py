@@ -6,13 +6,17 @@ sessions.
 
 The previous event of a journey is a lag over that order. A plain window
 partitioned by (user_id, product_id) would put a hot journey (a crawler on a
-best-selling product) into one task, so ``previous_in_journey`` first
-range-partitions on the full order (user, product, time, seq). Range bounds
-are sampled, so every chunk holds about the same number of rows whatever the
-skew. The lag runs per (chunk, journey), and the one journey that continues
-across each chunk boundary takes its predecessor from the previous chunk's
-last row. That boundary table has one row per chunk, so broadcasting it is
-bounded by the partition count.
+best-selling product) into one task. ``previous_in_journey`` therefore counts
+rows per journey first (a map-side combined aggregation) and splits the log:
+
+* journeys within the row budget take the plain window: one shuffle;
+* hot journeys, at most total rows / budget of them, go through
+  ``chunked_previous``: range partitioning on the full order (user, product,
+  time, seq), whose sampled bounds give every chunk about the same number of
+  rows whatever the skew. The lag runs per (chunk, journey), and the one
+  journey that continues across each chunk boundary takes its predecessor
+  from the previous chunk's last row; that boundary table has one row per
+  chunk, so broadcasting it is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -30,6 +34,13 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Rows of one journey that a single task may window; larger journeys are split.
+HOT_JOURNEY_ROWS = 5_000_000
+
+# Most hot journeys whose keys are broadcast; beyond it every journey takes the split path.
+MAX_HOT_JOURNEYS = 1_000_000
+
+
 def previous_in_journey(
     events: DataFrame,
     value: str = "event_type",
@@ -37,8 +48,35 @@ def previous_in_journey(
     keys: tuple[str, ...] = JOURNEY_KEYS,
     order: tuple[str, ...] = JOURNEY_ORDER,
     partitions: int | None = None,
+    hot_rows: int = HOT_JOURNEY_ROWS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous event in the same journey, null for the first."""
+    cols = [*events.columns, out]
+    sizes = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_rows).select(*keys).checkpoint(eager=True)
+    n_hot = hot.count()
+    if n_hot == 0:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return events.withColumn(out, F.lag(value).over(w)).select(*cols)
+    if n_hot > MAX_HOT_JOURNEYS:
+        return chunked_previous(events, value, out, keys, order, partitions).select(*cols)
+    marked = F.broadcast(hot)
+    plain = events.join(marked, list(keys), "left_anti")
+    w = Window.partitionBy(*keys).orderBy(*order)
+    plain = plain.withColumn(out, F.lag(value).over(w))
+    split = chunked_previous(events.join(marked, list(keys), "left_semi"), value, out, keys, order, partitions)
+    return plain.select(*cols).unionByName(split.select(*cols))
+
+
+def chunked_previous(
+    events: DataFrame,
+    value: str = "event_type",
+    out: str = "prev_event_type",
+    keys: tuple[str, ...] = JOURNEY_KEYS,
+    order: tuple[str, ...] = JOURNEY_ORDER,
+    partitions: int | None = None,
+) -> DataFrame:
+    """The journey lag on range partitions of the full order, for journeys of any size."""
     n = _partitions(events, partitions)
     chunked = events.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
 
@@ -59,9 +97,8 @@ def previous_in_journey(
         .select("_chunk", *[F.col("_head")[k].alias(k) for k in keys], F.col("_prev_tail")["_v"].alias("_carry"))
     )
     joined = local.join(F.broadcast(carry), on=["_chunk", *keys], how="left")
-    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))).drop(
-        "_chunk", "_prev", "_first", "_carry"
-    )
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.withColumn(out, prev).select(*events.columns, out)
 
 
 def transition_label(prev: str | Column = "prev_event_type", cur: str | Column = "event_type") -> Column:
@@ -73,10 +110,12 @@ def transition_label(prev: str | Column = "prev_event_type", cur: str | Column =
     )
 
 
-def label_transitions(events: DataFrame, partitions: int | None = None) -> DataFrame:
+def label_transitions(
+    events: DataFrame, partitions: int | None = None, hot_rows: int = HOT_JOURNEY_ROWS
+) -> DataFrame:
     """Events with ``prev_event_type`` and ``session_transition``."""
     cols = ["event_seq", "event_time", "event_type", "user_id", "product_id"]
-    with_prev = previous_in_journey(events.select(*cols), partitions=partitions)
+    with_prev = previous_in_journey(events.select(*cols), partitions=partitions, hot_rows=hot_rows)
     return with_prev.withColumn("session_transition", transition_label())
 
 

@@ -19,11 +19,24 @@ def test_previous_event_with_one_hot_journey(spark):
         user, product = (1, 1) if i % 4 else (2 + i % 17, i % 5)
         rows.append((i, base + dt.timedelta(seconds=i // 3), types[(i * 7) % 4], user, product))
     ev = spark.createDataFrame(rows, "event_seq long, event_time timestamp_ntz, event_type string, user_id long, product_id long")
-    got = funnel.previous_in_journey(ev, partitions=16).select("event_seq", "prev_event_type")
     w = Window.partitionBy("user_id", "product_id").orderBy("event_time", "event_seq")
     want = ev.select("event_seq", F.lag("event_type").over(w).alias("prev_event_type"))
-    assert got.count() == 3000
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    chunked = funnel.chunked_previous(ev, partitions=16).select("event_seq", "prev_event_type")
+    split = funnel.previous_in_journey(ev, partitions=16, hot_rows=500).select("event_seq", "prev_event_type")
+    for got in (chunked, split):
+        assert got.count() == 3000
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hot_journeys_take_the_split_path(spark):
+    ev = spark.range(2000).selectExpr(
+        "id as event_seq", "timestamp_ntz'2020-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id % 7) as event_time",
+        "case when id % 3 = 0 then 'view' else 'cart' end as event_type",
+        "case when id % 2 = 0 then 1 else id end as user_id", "cast(1 as bigint) as product_id",
+    )
+    labelled = funnel.label_transitions(ev, partitions=8, hot_rows=100)
+    plain = funnel.label_transitions(ev, partitions=8)
+    assert labelled.exceptAll(plain).count() == 0 and plain.exceptAll(labelled).count() == 0
 
 
 def test_dense_index_matches_row_number(spark):
