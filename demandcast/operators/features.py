@@ -152,7 +152,7 @@ def weekly_panel(events: DataFrame, lookups: dict[str, DataFrame] | None = None)
     kept = drop_zero_price(events)
     if lookups is None:
         pairs = product_brand_counts(kept).checkpoint(eager=True)
-        mix = product_brand_ids(kept, pairs).checkpoint(eager=True)
+        mix = product_brand_ids(kept, pairs)
         prod = product_popularity(kept, pairs)
         brands = brand_popularity(kept, pairs)
     else:
