@@ -16,11 +16,13 @@ from demandcast.sources.tables import forest_nodes, model_terms, shop_events, we
 
 
 def round_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored forecast: the prediction and its whole purchase count."""
     f = weekly_forecasts(spark, data_dir)
     return f.select("forecast_id", "predicted", round_demand_expr("predicted").alias("rounded"))
 
 
 def round_demand_sql(v: str) -> str:
+    """SQL expression of the demand rounding rule applied to column v."""
     x = f"greatest({v}, 0.0)"
     return (
         f"CAST(CASE WHEN {v} IS NULL OR isnan({v}) THEN NULL WHEN {x} - floor({x}) > 0.75 THEN ceil({x}) "
@@ -190,10 +192,12 @@ def score_forecasts(forecasts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def evaluate_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored forecast run: rows scored and the five metrics against actual purchases."""
     return score_forecasts(weekly_forecasts(spark, data_dir), shop_events(spark, data_dir))
 
 
 def metrics_sql(y: str = "y", p: str = "p") -> str:
+    """SQL select list of n_scored and the five metrics of columns y and p."""
     r = f"abs(({y} - {p}) / ({y} + 1e-10))"
     return (
         f"CAST(count({y}) AS BIGINT) AS n_scored, avg(abs({y} - {p})) AS mae, avg(({y} - {p}) * ({y} - {p})) AS mse, "
@@ -227,6 +231,7 @@ def naive_metrics(rolled: DataFrame) -> DataFrame:
 
 
 def naive_last_week_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of predicting each purchase row by the previous row of its series."""
     return naive_metrics(forecast_panel(shop_events(spark, data_dir)))
 
 
@@ -258,6 +263,7 @@ def forecast_bias(forecasts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def forecast_bias_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored forecast run and week: rows scored, mean signed error and mean actual."""
     return forecast_bias(weekly_forecasts(spark, data_dir), shop_events(spark, data_dir))
 
 

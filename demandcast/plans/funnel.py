@@ -9,6 +9,7 @@ from demandcast.sources.tables import shop_events
 
 
 def previous_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: the type of the same user's previous event on the same product."""
     labelled = funnel.label_transitions(shop_events(spark, data_dir))
     return labelled.select("event_seq", "prev_event_type")
 
@@ -29,6 +30,7 @@ PREVIOUS_EVENT_SQL = f"SELECT event_seq, prev_event_type FROM ({JOURNEY_LAG_SQL}
 
 
 def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: view_to_cart, cart_to_purchase/remove or null, from its journey's previous event."""
     labelled = funnel.label_transitions(shop_events(spark, data_dir))
     return labelled.select("event_seq", "session_transition")
 
@@ -37,6 +39,7 @@ LABEL_TRANSITIONS_SQL = f"SELECT event_seq, session_transition FROM ({LABELLED_S
 
 
 def transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled events per user, product and label; the null label keeps a zero row."""
     return funnel.transition_counts(funnel.label_transitions(shop_events(spark, data_dir)))
 
 
@@ -47,6 +50,7 @@ FROM ({LABELLED_SQL}) l GROUP BY 1, 2, 3
 
 
 def view_to_cart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view_to_cart rows of the transition counts."""
     return funnel.filter_transition(transition_counts(spark, data_dir))
 
 
@@ -54,6 +58,7 @@ VIEW_TO_CART_COUNTS_SQL = f"SELECT * FROM ({TRANSITION_COUNTS_SQL}) c WHERE sess
 
 
 def transition_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, product and non-null label: count and first and last date."""
     return funnel.transition_spans(funnel.label_transitions(shop_events(spark, data_dir)))
 
 
@@ -65,6 +70,7 @@ FROM ({LABELLED_SQL}) l WHERE session_transition IS NOT NULL GROUP BY 1, 2, 3
 
 
 def product_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: counts by event type and carts and purchases per view."""
     return funnel.product_funnel_rates(shop_events(spark, data_dir))
 
 
@@ -82,6 +88,7 @@ FROM (SELECT product_id,
 
 
 def weekly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week: events by type, distinct viewers and buyers, and funnel transitions."""
     return funnel.weekly_funnel(funnel.label_transitions(shop_events(spark, data_dir)))
 
 
@@ -100,6 +107,7 @@ FROM ({LABELLED_SQL}) l GROUP BY 1
 
 
 def session_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: events, distinct users and products, time span and deepest funnel stage."""
     return funnel.session_depth(shop_events(spark, data_dir))
 
 

@@ -37,12 +37,14 @@ def write_validated(validated: DataFrame, out: str) -> None:
 
 
 def quarantine_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every line, write typed rows and quarantine, return the quarantine."""
     out = new_output_dir(spark, "quarantine_event_lines")
     write_validated(ingest.validate_lines(event_lines(spark, data_dir)), out)
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw line: its event_time text parsed strictly, null when it does not parse."""
     return ingest.parsed_event_times(event_lines(spark, data_dir))
 
 
@@ -198,6 +200,7 @@ def upsert_file(spark: SparkSession, events: DataFrame, store: str, name: str) -
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The latest merged weekly count table of a store."""
     latest = _manifest(spark, store).orderBy(F.col("version").desc()).first()
     return spark.read.parquet(latest["path"])
 

@@ -21,6 +21,7 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_zero_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose price is not exactly 0; null and negative prices stay."""
     return _kept(spark, data_dir).select("event_seq", "price")
 
 
@@ -28,18 +29,22 @@ DROP_ZERO_PRICE_SQL = "SELECT event_seq, price FROM shop_events WHERE price IS D
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept events per product over the whole log."""
     return feat.product_popularity(_kept(spark, data_dir))
 
 
 def brand_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept events (price not 0) per non-null brand, brands compared as exact text."""
     return feat.brand_popularity(_kept(spark, data_dir))
 
 
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept events with a product per non-null session over the whole log."""
     return feat.session_activity(_kept(spark, data_dir))
 
 
 def product_brand_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense 0-based ids of the distinct (product, brand) pairs of kept events, in sorted order."""
     return feat.product_brand_ids(_kept(spark, data_dir))
 
 
@@ -107,6 +112,7 @@ PANEL_CTES = panel_ctes()
 
 
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ISO week, product, category and price with lookups, week part and event counts."""
     return feat.weekly_panel(shop_events(spark, data_dir))
 
 
@@ -114,6 +120,7 @@ WEEKLY_PANEL_SQL = f"WITH {PANEL_CTES} SELECT * FROM panel"
 
 
 def rolling_event_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly panel with each count summed over the row and up to three earlier series rows."""
     return feat.rolling_sums(feat.weekly_panel(shop_events(spark, data_dir)))
 
 
@@ -121,6 +128,7 @@ ROLLING_EVENT_SUMS_SQL = f"WITH {PANEL_CTES} SELECT * FROM rolled"
 
 
 def panel_rows_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly panel rows per ISO week."""
     return feat.rows_per_week(feat.weekly_panel(shop_events(spark, data_dir)))
 
 
@@ -128,6 +136,7 @@ PANEL_ROWS_PER_WEEK_SQL = f"WITH {PANEL_CTES} SELECT year_week, CAST(count(*) AS
 
 
 def prior_week_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly panel row: its series' event counts over the three calendar weeks before."""
     return feat.prior_week_sums(feat.weekly_panel(shop_events(spark, data_dir)))
 
 
@@ -171,6 +180,7 @@ BUILD_MODEL_PANEL_SQL = f"WITH {PANEL_CTES} SELECT * FROM labelled"
 
 
 def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled panel row: the 13 model features in order and the purchase label."""
     return prepare.assemble(labelled_panel(spark, data_dir))
 
 
@@ -182,6 +192,7 @@ FROM labelled"""
 
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum of each model feature and of the label, one row per term."""
     return prepare.scaler_stats(model_input_rows(spark, data_dir))
 
 
@@ -199,6 +210,7 @@ SCALER_STATS_SQL = f"WITH {PANEL_CTES} " + " UNION ALL ".join(
 
 
 def scaled_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input rows scaled into the unit range with the minimum and maximum of all rows."""
     rows = model_input_rows(spark, data_dir).checkpoint(eager=True)
     return prepare.scale(rows, prepare.scaler_stats(rows))
 
@@ -219,6 +231,7 @@ FROM labelled CROSS JOIN s"""
 
 
 def sequence_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled model rows as sequences of one time step (1 x 13) for the recurrent network."""
     return prepare.to_sequences(scaled_model_input(spark, data_dir))
 
 
@@ -244,6 +257,7 @@ FROM labelled"""
 
 
 def two_price_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product weeks of priced events sold at two or more prices."""
     return feat.two_price_weeks(shop_events(spark, data_dir))
 
 
@@ -256,6 +270,7 @@ FROM pr GROUP BY 1, 2, 3 HAVING count(DISTINCT price) >= 2"""
 
 
 def weekly_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week and category of priced events: purchases, views and products bought."""
     return feat.weekly_category_demand(shop_events(spark, data_dir))
 
 
@@ -268,6 +283,7 @@ FROM pr GROUP BY 1, 2"""
 
 
 def brand_weekly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week and brand of priced events (null brands as one group): purchases and views."""
     return feat.brand_weekly_purchases(shop_events(spark, data_dir))
 
 

@@ -39,6 +39,7 @@ NULL_PROFILE_SQL = "SELECT " + ", ".join(
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null users per calendar date of event_time."""
     return activity.daily_active_users(shop_events(spark, data_dir))
 
 
@@ -49,6 +50,7 @@ FROM shop_events GROUP BY 1
 
 
 def avg_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the mean over active users of their events that carry a session."""
     return activity.avg_daily_activity(shop_events(spark, data_dir))
 
 
@@ -61,6 +63,7 @@ GROUP BY date
 
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null users per Monday-to-Sunday week label."""
     return activity.weekly_active_users(shop_events(spark, data_dir))
 
 
@@ -84,6 +87,7 @@ LATEST_DAILY_USERS_SQL = f"SELECT * FROM ({DAILY_ACTIVE_USERS_SQL}) d ORDER BY d
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per event type, null as its own value."""
     return profile.frequency_table(shop_events(spark, data_dir), "event_type")
 
 
@@ -91,6 +95,7 @@ EVENT_TYPE_COUNTS_SQL = "SELECT event_type, CAST(count(*) AS BIGINT) AS count FR
 
 
 def product_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per product id, any type, no price filter."""
     return profile.frequency_table(shop_events(spark, data_dir), "product_id")
 
 
@@ -98,6 +103,7 @@ PRODUCT_EVENT_COUNTS_SQL = "SELECT product_id, CAST(count(*) AS BIGINT) AS count
 
 
 def category_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per category id, any type, no price filter."""
     return profile.frequency_table(shop_events(spark, data_dir), "category_id")
 
 
@@ -129,14 +135,17 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users in the whole log (relative error about 0.5%)."""
     return activity.approx_distinct_users(shop_events(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users per calendar date (relative error about 1%)."""
     return activity.approx_daily_active_users(shop_events(spark, data_dir))
 
 
 def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users per Monday-to-Sunday week."""
     return activity.approx_weekly_active_users(shop_events(spark, data_dir))
 
 
@@ -149,6 +158,7 @@ PREVIEW_EVENTS_SQL = "SELECT * FROM shop_events ORDER BY event_seq LIMIT 5"
 
 
 def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of events equal in every column but event_seq, with their first seq and size."""
     return profile.duplicate_events(shop_events(spark, data_dir))
 
 
@@ -161,6 +171,7 @@ HAVING count(*) >= 2
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly file: rows, rows dated before the file's month, earliest such time."""
     return profile.late_arrivals(shop_events(spark, data_dir))
 
 
@@ -181,6 +192,7 @@ FROM f GROUP BY src_file
 
 
 def event_type_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event, a 0/1 column for each of the four event types."""
     from demandcast.operators.features import one_hot
 
     ev = shop_events(spark, data_dir).select("event_seq", "event_type")
@@ -198,6 +210,7 @@ FROM shop_events
 
 
 def week_part_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: 0 on Monday to Friday, 1 at the weekend."""
     ev = shop_events(spark, data_dir)
     return ev.select("event_seq", dates.week_part("event_time").alias("Week_Part"))
 
@@ -209,6 +222,7 @@ FROM shop_events
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: date, day of month, month, year, clock time and weekday name."""
     ev = shop_events(spark, data_dir)
     parts = dates.calendar_parts("event_time")
     return ev.select("event_seq", *[v.alias(k) for k, v in parts.items()])
@@ -228,6 +242,7 @@ def _event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iso_year_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: ISO year, ISO week and the integer key year * 100 + week."""
     d = _event_dates(spark, data_dir)
     return d.select(
         "date",
@@ -245,6 +260,7 @@ FROM (SELECT DISTINCT CAST(event_time AS DATE) AS date FROM shop_events) d
 
 
 def pad_year_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: the unpadded week key text and its six-character repaired form."""
     d = _event_dates(spark, data_dir).withColumn("raw_key", dates.unpadded_week_key("date"))
     return d.select("date", "raw_key", dates.pad_week_key("raw_key").alias("year_week"))
 
@@ -257,6 +273,7 @@ FROM (SELECT date, CAST(isoyear(date) AS VARCHAR) || CAST(week(date) AS VARCHAR)
 
 
 def week_range_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: its Monday-to-Sunday week as yyyy-MM-dd/yyyy-MM-dd."""
     d = _event_dates(spark, data_dir)
     return d.select("date", dates.week_label("date").alias("week"))
 
@@ -269,6 +286,7 @@ FROM (SELECT DISTINCT CAST(event_time AS DATE) AS date FROM shop_events) d
 
 
 def drop_sessionless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that carry a session id (empty text counts as a session)."""
     from demandcast.operators.features import drop_sessionless as keep_sessions
 
     return keep_sessions(shop_events(spark, data_dir)).select("event_seq", "user_session")
@@ -278,6 +296,7 @@ DROP_SESSIONLESS_SQL = "SELECT event_seq, user_session FROM shop_events WHERE us
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: train for the 2019 files, test for the 2020 files (by file, not by time)."""
     from demandcast.operators.prepare import time_split as split_by_file
 
     return split_by_file(shop_events(spark, data_dir)).select("event_seq", "split")
