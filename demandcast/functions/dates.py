@@ -67,6 +67,11 @@ def week_part(ts: str | Column) -> Column:
     return F.when(F.weekday(event_date(ts)) >= 5, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def week_part_label(ts: str | Column) -> Column:
+    """"Weekday" for Monday to Friday, "Weekend" for Saturday and Sunday."""
+    return F.when(F.weekday(event_date(ts)) >= 5, F.lit("Weekend")).otherwise(F.lit("Weekday"))
+
+
 def week_index(year_week_key: str | Column) -> Column:
     """Consecutive week number of an ISO week key, so that 202001 directly follows 201952.
 

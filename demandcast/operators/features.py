@@ -38,6 +38,29 @@ def one_hot(df: DataFrame, col: str = "event_type", values: tuple[str, ...] = EV
     return df.select("*", *[F.col(col).eqNullSafe(v).cast("int").alias(v) for v in values])
 
 
+def map_values(df: DataFrame, col: str, mapping: dict, out: str | None = None) -> DataFrame:
+    """Replace ``col`` (or add ``out``) by looking each value up in ``mapping``; unmapped values give null."""
+    expr = None
+    for k, v in mapping.items():
+        expr = F.when(F.col(col) == k, F.lit(v)) if expr is None else expr.when(F.col(col) == k, F.lit(v))
+    return df.withColumn(out or col, expr if expr is not None else F.lit(None))
+
+
+def fill_nulls(df: DataFrame, value: int | float = 0, cols: list[str] | None = None) -> DataFrame:
+    """Fill nulls of numeric columns (or of ``cols``) with ``value``."""
+    return df.na.fill(value, subset=cols) if cols else df.na.fill(value)
+
+
+def cast_label(df: DataFrame, col: str = "purchase", to: str = "bigint") -> DataFrame:
+    """Cast the label column to whole numbers."""
+    return df.withColumn(col, F.col(col).cast(to))
+
+
+def in_time_order(df: DataFrame, col: str = "year_week", *tie_break: str) -> DataFrame:
+    """Sort output rows by week (and tie-break columns), ascending; windows sort for themselves."""
+    return df.orderBy(F.col(col).asc(), *[F.col(c).asc() for c in tie_break])
+
+
 def keep_purchased(panel: DataFrame) -> DataFrame:
     """Panel rows with at least one purchase."""
     return panel.where(F.col("purchase") != 0)

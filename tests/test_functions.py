@@ -90,3 +90,29 @@ def test_random_split_depends_on_key_only(spark):
     assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
     share = a.count() / 2000
     assert abs(share - 0.1) < 0.01 + 3 / math.sqrt(2000)
+
+
+def test_week_part_label_and_mapping(spark):
+    from demandcast.operators.features import cast_label, fill_nulls, in_time_order, map_values
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2019, 12, 13, 9), 1.0), (dt.datetime(2019, 12, 14, 9), None), (dt.datetime(2019, 12, 15, 9), 2.0)],
+        "t timestamp_ntz, purchase double",
+    )
+    labelled = df.withColumn("Week_Part", dates.week_part_label("t"))
+    assert [r["Week_Part"] for r in labelled.collect()] == ["Weekday", "Weekend", "Weekend"]
+    mapped = map_values(labelled, "Week_Part", {"Weekday": 0, "Weekend": 1})
+    assert [r["Week_Part"] for r in mapped.collect()] == [0, 1, 1]
+    assert map_values(labelled, "Week_Part", {"Weekday": 0}).where("Week_Part IS NULL").count() == 2
+    filled = cast_label(fill_nulls(mapped, 0, ["purchase"]))
+    assert [r["purchase"] for r in in_time_order(filled, "t").collect()] == [1, 0, 2]
+
+
+def test_union_periods_keeps_duplicates(spark):
+    from demandcast.sources.csv import union_periods
+
+    a = spark.createDataFrame([(1, "x")], "id long, s string")
+    b = spark.createDataFrame([("x", 1), ("y", 2)], "s string, id long")
+    c = spark.createDataFrame([(1,)], "id long")
+    rows = sorted((r["id"], r["s"]) for r in union_periods(a, b, c).collect())
+    assert rows == [(1, None), (1, "x"), (1, "x"), (2, "y")]
