@@ -114,5 +114,5 @@ def test_union_periods_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x")], "id long, s string")
     b = spark.createDataFrame([("x", 1), ("y", 2)], "s string, id long")
     c = spark.createDataFrame([(1,)], "id long")
-    rows = sorted((r["id"], r["s"]) for r in union_periods(a, b, c).collect())
+    rows = sorted(((r["id"], r["s"]) for r in union_periods(a, b, c).collect()), key=lambda t: (t[0], t[1] or ""))
     assert rows == [(1, None), (1, "x"), (1, "x"), (2, "y")]
