@@ -79,22 +79,31 @@ JOURNEY_COLUMNS = ("event_seq", "event_time", "event_type", "user_id", "product_
 class JourneyRecount:
     """foreachBatch step: store the batch's events, then recount the journeys they touch.
 
-    The stored events are the per-journey state. A late event can change the
-    labels of the events around it, so every journey the batch touches is
-    relabelled from all its stored events with the skew-safe batch operator,
-    and its counts are written under the batch id. A journey's current counts
-    are those of the latest batch that touched it.
+    The stored events are the per-journey state, partitioned by a hash bucket
+    of the journey key. A late event can change the labels of the events
+    around it, so every journey the batch touches is relabelled from all its
+    stored events with the skew-safe batch operator, reading only the buckets
+    the batch touches; its counts are written under the batch id. A journey's
+    current counts are those of the latest batch that touched it.
     """
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, buckets: int = 64):
         self.events = BatchLog(spark, f"{out}/events")
         self.counts = BatchLog(spark, f"{out}/counts")
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("user_id", "product_id"), F.lit(self.buckets)).cast("int")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.write(batch.select(*JOURNEY_COLUMNS), batch_id)
-        stored = self.events.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = batch.select("user_id", "product_id").distinct()
-        journeys = stored.join(touched, ["user_id", "product_id"], "left_semi")
+        rows = batch.select(*JOURNEY_COLUMNS).withColumn("_bucket", self._bucket())
+        self.events.write(rows, batch_id, partition_by=["_bucket"])
+        touched = rows.select("user_id", "product_id", "_bucket").distinct().checkpoint(eager=True)
+        # At most ``buckets`` values: the folders to read.
+        hit = [r[0] for r in touched.select("_bucket").distinct().collect()]
+        stored = self.events.read_partitioned(up_to=batch_id).where(F.col("_bucket").isin(hit))
+        stored = stored.drop("batch_id", "_bucket")
+        journeys = stored.join(touched.drop("_bucket"), ["user_id", "product_id"], "left_semi")
         counts = funnel.transition_counts(funnel.label_transitions(journeys))
         self.counts.write(counts, batch_id)
 
