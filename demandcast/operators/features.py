@@ -144,6 +144,9 @@ def _count_type(t: str) -> Column:
 # Largest lookup table, in rows, that is broadcast to the event scan; beyond it the join shuffles.
 BROADCAST_ROWS = 2_000_000
 
+# Join keys over which sessionless events are spread in the session-size join.
+SESSIONLESS_SALTS = 1024
+
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a materialised lookup table for broadcast when its row count is at most ``max_rows``."""
@@ -162,7 +165,7 @@ def weekly_panel(events: DataFrame, lookups: dict[str, DataFrame] | None = None)
     Plan: each event takes its product-brand id and brand popularity (map-side
     joins with the catalogue-sized tables when their row counts allow) and its
     session's size (a shuffle join, since sessions grow with the log;
-    sessionless events skip it). The weekly aggregation then carries only
+    sessionless events are salted so they do not gather in one task). The weekly aggregation then carries only
     fixed-width values, so it stays a hash aggregation with map-side
     combining; product popularity is joined to the aggregated panel.
 
@@ -200,12 +203,18 @@ def weekly_panel(events: DataFrame, lookups: dict[str, DataFrame] | None = None)
         .join(broadcast_if_small(mix), ["product_id", "brand"], "left")
         .join(broadcast_if_small(brands), "brand", "left")
     )
-    # Sessionless events skip the shuffle join and add 0; the rest take their session's size.
-    with_session = base.where(F.col("user_session").isNotNull()).join(sizes, "user_session", "inner")
-    without_session = base.where(F.col("user_session").isNull()).withColumn(
-        "session_activity", F.lit(0).cast("bigint")
+    # One left join on (session key, has-session): sessionless events carry a salt from their
+    # event_seq instead of a shared null key, so they spread over many tasks and never match.
+    salt = F.concat(F.lit("~"), F.pmod(F.col("event_seq"), F.lit(SESSIONLESS_SALTS)).cast("string"))
+    keyed = base.withColumn("_has_session", F.col("user_session").isNotNull()).withColumn(
+        "_session_key", F.coalesce(F.col("user_session"), salt)
+    )
+    sized = sizes.select(
+        F.col("user_session").alias("_session_key"), F.lit(True).alias("_has_session"), "session_activity"
+    )
+    joined = keyed.join(sized, ["_session_key", "_has_session"], "left").withColumn(
+        "session_activity", F.coalesce(F.col("session_activity"), F.lit(0)).cast("bigint")
     )
-    joined = with_session.unionByName(without_session)
 
     seq = F.col("event_seq")
     mix_id = F.col("product_brand_mix")
