@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import EVENT_TYPES, PANEL_KEYS, SERIES_KEYS
 from demandcast.functions.dates import event_date, week_index, week_part, year_week
+from demandcast.session import materialize
 
 
 # ---------------------------------------------------------------- filters
@@ -106,19 +107,20 @@ def session_activity(kept: DataFrame) -> DataFrame:
 def dense_index(keys: DataFrame, order: list[str], out: str, partitions: int | None = None) -> DataFrame:
     """Number the distinct rows of ``keys`` 0..n-1 in ``order`` without one-task windows.
 
-    The keys are range-partitioned and sorted, then checkpointed so partition
-    contents and order are fixed. Each row's number is its position within its
-    partition plus the sizes of all earlier partitions; the size table has one
-    row per partition, so it is broadcast.
+    The keys are range-partitioned and sorted; in the same pass every row
+    records its partition and its position within it, and the result is
+    stored, so the numbering no longer depends on how it is read. Each row's
+    number is its position plus the sizes of all earlier partitions; the size
+    table has one row per partition, so it is broadcast.
     """
     spark = keys.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = keys.select(*order).distinct().repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.checkpoint(eager=True)
     part = F.spark_partition_id()
-    with_pos = ranged.withColumn("_part", part).withColumn(
+    positioned = ranged.withColumn("_part", part).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)
     )
+    with_pos = materialize(positioned, "dense_index")
     sizes = with_pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
@@ -177,7 +179,7 @@ def weekly_panel(events: DataFrame, lookups: dict[str, DataFrame] | None = None)
     """
     kept = drop_zero_price(events)
     if lookups is None:
-        pairs = product_brand_counts(kept).checkpoint(eager=True)
+        pairs = materialize(product_brand_counts(kept), "product_brand_counts")
         mix = product_brand_ids(kept, pairs)
         prod = product_popularity(kept, pairs)
         brands = brand_popularity(kept, pairs)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import CART_TO_PURCHASE_REMOVE, JOURNEY_KEYS, JOURNEY_ORDER, VIEW_TO_CART
 from demandcast.functions.dates import event_date, year_week
+from demandcast.session import materialize
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -53,7 +54,7 @@ def previous_in_journey(
     """Add ``out``: ``value`` of the previous event in the same journey, null for the first."""
     cols = [*events.columns, out]
     sizes = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows).select(*keys).checkpoint(eager=True)
+    hot = materialize(sizes.where(F.col("_rows") > hot_rows).select(*keys))
     n_hot = hot.count()
     if n_hot == 0:
         w = Window.partitionBy(*keys).orderBy(*order)

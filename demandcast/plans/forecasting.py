@@ -11,7 +11,7 @@ from demandcast.functions.metrics import metric_columns
 from demandcast.operators import features as feat
 from demandcast.operators import saved_models
 from demandcast.plans.panel import PANEL_CTES, PRICED_CTE, panel_ctes
-from demandcast.session import new_output_dir
+from demandcast.session import materialize, new_output_dir
 from demandcast.sources.tables import forest_nodes, model_terms, shop_events, weekly_forecasts
 
 
@@ -54,7 +54,7 @@ def forecast_with_bundle(spark: SparkSession, bundle: str, events: DataFrame) ->
     """
     from demandcast.session import path_exists
 
-    panel = feat.rolling_sums(feat.weekly_panel(events, read_bundle_lookups(spark, bundle))).checkpoint(eager=True)
+    panel = materialize(feat.rolling_sums(feat.weekly_panel(events, read_bundle_lookups(spark, bundle))))
     terms = spark.read.parquet(f"{bundle}/terms")
     if path_exists(spark, f"{bundle}/nodes"):
         return saved_models.forecast_forest(panel, terms, spark.read.parquet(f"{bundle}/nodes"))
@@ -73,14 +73,14 @@ def _write_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 def forecast_with_saved_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved linear models, rebuild features on the 2020 files, write the forecasts."""
-    panel = forecast_panel(_new_events(spark, data_dir)).checkpoint(eager=True)
+    panel = materialize(forecast_panel(_new_events(spark, data_dir)))
     forecasts = saved_models.forecast_linear(panel, model_terms(spark, data_dir))
     return _write_and_read(spark, forecasts, "forecasts_linear")
 
 
 def forecast_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved forests, rebuild features on the 2020 files, write the unrounded forecasts."""
-    panel = forecast_panel(_new_events(spark, data_dir)).checkpoint(eager=True)
+    panel = materialize(forecast_panel(_new_events(spark, data_dir)))
     forecasts = saved_models.forecast_forest(panel, model_terms(spark, data_dir), forest_nodes(spark, data_dir))
     return _write_and_read(spark, forecasts, "forecasts_forest")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import PANEL_KEYS, TEST_FILES, TRAIN_FILES
 from demandcast.operators.features import weekly_counts
-from demandcast.session import new_output_dir, path_exists
+from demandcast.session import materialize, new_output_dir, path_exists
 from demandcast.sources import ingest
 from demandcast.sources.tables import event_lines, shop_events
 
@@ -31,7 +31,7 @@ def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_validated(validated: DataFrame, out: str) -> None:
     """Typed rows to ``<out>/typed`` and invalid lines to ``<out>/quarantine``, from one validation pass."""
-    validated = validated.checkpoint(eager=True)
+    validated = materialize(validated)
     ingest.typed_events(validated).write.mode("errorifexists").parquet(f"{out}/typed")
     ingest.quarantine(validated).write.mode("errorifexists").parquet(f"{out}/quarantine")
 
@@ -144,7 +144,7 @@ def incremental_ingest(
         if max_files is not None and count >= max_files:
             break
         attempt = uuid.uuid4().hex
-        validated = ingest.validate_lines(lines.where(F.col("src_file") == name)).checkpoint(eager=True)
+        validated = materialize(ingest.validate_lines(lines.where(F.col("src_file") == name)))
         ingest.typed_events(validated).write.mode("errorifexists").parquet(f"{store}/typed/attempt={attempt}")
         ingest.quarantine(validated).write.mode("errorifexists").parquet(f"{store}/quarantine/attempt={attempt}")
         if before_commit is not None:
@@ -184,25 +184,60 @@ def merge_counts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return both.groupBy(*PANEL_KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
-def upsert_file(spark: SparkSession, events: DataFrame, store: str, name: str) -> bool:
-    """Merge one monthly file into the store; a file already merged changes nothing."""
+def _week_versions(spark: SparkSession, store: str) -> tuple[set[str], int, dict[int, tuple[int, str]]]:
+    """Merged files, the next version number and, per year_week, its latest (version, folder).
+
+    The manifest is the store's metadata, one row per (version, week), so it is
+    read into the driver once per merge.
+    """
     m = _manifest(spark, store)
-    applied = [] if m is None else m.orderBy("version").collect()
-    if any(r["src_file"] == name for r in applied):
+    rows = [] if m is None else m.select("src_file", "version", "year_week", "path").collect()
+    files = {r["src_file"] for r in rows}
+    next_version = 1 + max((r["version"] for r in rows), default=-1)
+    weeks: dict[int, tuple[int, str]] = {}
+    for r in rows:
+        if r["year_week"] >= 0 and r["version"] >= weeks.get(r["year_week"], (-1, ""))[0]:
+            weeks[r["year_week"]] = (r["version"], r["path"])
+    return files, next_version, weeks
+
+
+def _read_weeks(spark: SparkSession, weeks: dict[int, tuple[int, str]]) -> DataFrame | None:
+    """Stored count rows of the given weeks, each week from its latest version."""
+    if not weeks:
+        return None
+    data = spark.read.parquet(*sorted({path for _, path in weeks.values()}))
+    pick = spark.createDataFrame([(w, v) for w, (v, _) in weeks.items()], "year_week int, version int")
+    return data.join(F.broadcast(pick), ["year_week", "version"], "left_semi").drop("version")
+
+
+def upsert_file(spark: SparkSession, events: DataFrame, store: str, name: str) -> bool:
+    """Merge one monthly file into the store; a file already merged changes nothing.
+
+    Only the weeks the file's events fall in are rewritten: their stored rows
+    and the file's counts are summed into a new version folder, and one
+    manifest row per rewritten week points readers at it. Other weeks keep
+    their earlier versions, so a merge costs the weeks it touches, not the
+    whole table.
+    """
+    files, version, weeks = _week_versions(spark, store)
+    if name in files:
         return False
-    version = len(applied)
-    stored = spark.read.parquet(applied[-1]["path"]) if applied else None
-    batch = weekly_counts(events.where(F.col("src_file") == name))
+    batch = materialize(weekly_counts(events.where(F.col("src_file") == name)))
+    # One row per week the file touches.
+    touched = [int(r[0]) for r in batch.select("year_week").distinct().collect()]
+    stored = _read_weeks(spark, {w: weeks[w] for w in touched if w in weeks})
     path = f"{store}/v{version:05d}-{uuid.uuid4().hex[:8]}"
-    merge_counts(stored, batch).write.mode("errorifexists").parquet(path)
-    _commit(spark, store, [{"src_file": name, "version": version, "path": path, "attempt": path}])
+    merge_counts(stored, batch).withColumn("version", F.lit(version)).write.mode("errorifexists").parquet(path)
+    entries = [(name, version, w, path) for w in touched] or [(name, version, -1, path)]
+    manifest = spark.createDataFrame(entries, "src_file string, version int, year_week int, path string")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{store}/_manifest/part={uuid.uuid4().hex}")
     return True
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The latest merged weekly count table of a store."""
-    latest = _manifest(spark, store).orderBy(F.col("version").desc()).first()
-    return spark.read.parquet(latest["path"])
+    """The merged weekly count table: every week from the latest version that wrote it."""
+    _, _, weeks = _week_versions(spark, store)
+    return _read_weeks(spark, weeks).select(*PANEL_KEYS, *COUNT_COLUMNS)
 
 
 def upsert_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

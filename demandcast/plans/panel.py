@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.config import FEATURES, PANEL_KEYS
 from demandcast.operators import features as feat
 from demandcast.operators import prepare
-from demandcast.session import new_output_dir
+from demandcast.session import materialize, new_output_dir
 from demandcast.sources.tables import shop_events
 
 
@@ -211,7 +211,7 @@ SCALER_STATS_SQL = f"WITH {PANEL_CTES} " + " UNION ALL ".join(
 
 def scaled_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input rows scaled into the unit range with the minimum and maximum of all rows."""
-    rows = model_input_rows(spark, data_dir).checkpoint(eager=True)
+    rows = materialize(model_input_rows(spark, data_dir))
     return prepare.scale(rows, prepare.scaler_stats(rows))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,3 +53,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and return the stored table.
+
+    This cuts lineage like a checkpoint, but computes the plan only once and
+    stores columns, so later reads prune them. Each call uses a new folder.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, f"_stages/{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

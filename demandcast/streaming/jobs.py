@@ -18,6 +18,7 @@ from demandcast.operators import features as feat
 from demandcast.operators import funnel
 from demandcast.sources import ingest
 from demandcast.streaming.sinks import BatchLog, latest_per_key
+from demandcast.session import materialize
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -98,7 +99,7 @@ class JourneyRecount:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*JOURNEY_COLUMNS).withColumn("_bucket", self._bucket())
         self.events.write(rows, batch_id, partition_by=["_bucket"])
-        touched = rows.select("user_id", "product_id", "_bucket").distinct().checkpoint(eager=True)
+        touched = materialize(rows.select("user_id", "product_id", "_bucket").distinct())
         # At most ``buckets`` values: the folders to read.
         hit = [r[0] for r in touched.select("_bucket").distinct().collect()]
         stored = self.events.read_partitioned(up_to=batch_id).where(F.col("_bucket").isin(hit))
