@@ -25,7 +25,7 @@ from demandcast.session import materialize
 BLOCK_WORDS = 1 << 16
 MIN_SLOTS = 1024
 #: Rows that share one window when running totals are built.
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 5_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 _GOLDEN = 11400714819323198485  # 2**64 divided by the golden ratio

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.llm.mixing import mix_sources
+from demandcast.llm.substrings import drop_repeats
 from demandcast.llm.token_counts import count_tokens
 from demandcast.llm.warc import read_records, write_archives
 from demandcast.session import new_output_dir
@@ -34,3 +36,11 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, then read every record back from its byte range."""
     folder = new_output_dir(spark, "warc")
     return read_records(write_archives(read_table(spark, data_dir, "pages"), folder), folder)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those cut as repeats of an earlier one, and a digest of the rest."""
+    left = drop_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"([^\x20\x09-\x0D]+)"))
+    digest = F.sha2(F.array_join(words, " "), 256)
+    return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
