@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.mixing import mix_sources
+from demandcast.llm.near_duplicates import near_duplicates
 from demandcast.llm.substrings import drop_repeats
 from demandcast.llm.token_counts import count_tokens
 from demandcast.llm.warc import read_records, write_archives
@@ -44,3 +45,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"([^\x20\x09-\x0D]+)"))
     digest = F.sha2(F.array_join(words, " "), 256)
     return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near-duplicates that it belongs to."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
