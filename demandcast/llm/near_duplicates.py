@@ -26,9 +26,10 @@ from demandcast.session import materialize
 
 #: A pair at similarity 0.75 misses all bands with a probability of 0.0004.
 BANDS, BAND_ROWS = 40, 6
-HASHES = BANDS * BAND_ROWS
+#: Hashes of a candidate's signature; the first BANDS * BAND_ROWS make the bands.
+HASHES = 3 * BANDS * BAND_ROWS
 #: Hashes compared between two looks at the posterior.
-BATCH = 40
+BATCH = 80
 #: Ids that are sent to every executor at most; more are joined by a shuffle.
 SMALL = 1_000_000
 #: Members of a bucket in one block.
@@ -39,16 +40,16 @@ _TIMES = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 _PLUS = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)
 
 
-def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """16 bits of each MinHash for every text that has shingles."""
+def signatures(shingles: np.ndarray, bounds: np.ndarray, hashes: int = HASHES) -> np.ndarray:
+    """16 bits of each of the first ``hashes`` MinHashes for every text that has shingles."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     texts = np.flatnonzero(np.diff(bounds))
-    out = np.empty((len(texts), HASHES), np.uint32)
+    out = np.empty((len(texts), hashes), np.uint32)
     i = 0
     while i < len(texts):  # some texts at a time, so that the arrays stay in the processor's cache
         j = max(i + 1, int(np.searchsorted(bounds[texts], bounds[texts[i]] + (1 << 14))))
         part, at = short[bounds[texts[i]] : bounds[texts[j - 1] + 1]], bounds[texts[i:j]] - bounds[texts[i]]
-        for k in range(HASHES):
+        for k in range(hashes):
             out[i:j, k] = np.minimum.reduceat(part * _TIMES[k] + _PLUS[k], at)
         i = j
     return (mix(out.astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
@@ -56,7 +57,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """A 64-bit key of each band of each signature."""
-    rows = signature.reshape(len(signature), BANDS, BAND_ROWS).astype(np.uint64)
+    rows = signature[:, : BANDS * BAND_ROWS].reshape(len(signature), BANDS, BAND_ROWS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2]).copy()
     for k in range(BAND_ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k] + np.uint64(1))
@@ -81,12 +82,12 @@ def least_equal(similarity: float, miss: float) -> list[int]:
     return out
 
 
-def likely(a: np.ndarray, b: np.ndarray, bounds: list[int]) -> np.ndarray:
-    """Indexes of the signature pairs a[i], b[i] that no batch rules out."""
-    left, equal = np.arange(len(a)), np.zeros(len(a), np.int32)
+def likely(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, bounds: list[int]) -> np.ndarray:
+    """Which pairs of signatures a[i], b[j] no batch rules out, as indexes into i and j."""
+    left, equal = np.arange(len(i)), np.zeros(len(i), np.int32)
     for step, least in enumerate(bounds):
         part = slice(step * BATCH, (step + 1) * BATCH)
-        equal = equal + (a[left, part] == b[left, part]).sum(1)
+        equal = equal + (a[i[left], part] == b[j[left], part]).sum(1)
         left, equal = left[equal >= least], equal[equal >= least]
     return left
 
@@ -112,7 +113,7 @@ def fingerprints(docs: DataFrame, n: int) -> DataFrame:
             for first, shingles, bounds in _text_sets(batch.column(1), n):
                 some = np.diff(bounds) > 0
                 sets = [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                keys = band_keys(signatures(shingles, bounds)).view(np.int64).reshape(-1)
+                keys = band_keys(signatures(shingles, bounds, BANDS * BAND_ROWS)).view(np.int64).reshape(-1)
                 ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
                 bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))
                 node = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
@@ -149,8 +150,9 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> Dat
 
     def by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = pa.array(likely(_matrix(batch.column(2)), _matrix(batch.column(3)), bounds))
-            yield batch.select(["a", "b"]).take(kept)
+            every = np.arange(len(batch))
+            kept = likely(_matrix(batch.column(2)), _matrix(batch.column(3)), every, every, bounds)
+            yield batch.select(["a", "b"]).take(pa.array(kept))
 
     def by_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +194,7 @@ def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent:
             for bucket, x, y in zip(*(batch.column(c) for c in ("bucket", "x", "y"))):
                 (a, a_in, a_n, a_sig), (b, b_in, b_n, b_sig) = (_columns(side.values) for side in (x, y))
                 i, j = np.nonzero((a_in[:, None] != b_in) & (100 * np.minimum(a_n[:, None], b_n) >= percent * np.maximum(a_n[:, None], b_n)))
-                kept = likely(a_sig[i], b_sig[j], bounds)
+                kept = likely(a_sig, b_sig, i, j, bounds)
                 i, j = i[kept], j[kept]
                 # a pair is given by the first bucket that it shares
                 shared = band_keys(a_sig)[i] == band_keys(b_sig)[j]

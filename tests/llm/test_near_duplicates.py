@@ -56,6 +56,8 @@ def test_chains_and_stars_have_one_component(spark):
 
 def test_similar_pairs_are_rarely_given_up():
     rng = np.random.default_rng(0)
-    a = rng.integers(0, 1 << 16, (20_000, HASHES), dtype=np.uint16)
-    kept = lambda s: len(likely(a, np.where(rng.random(a.shape) < s, a, a + 1).astype(np.uint16), least_equal(0.75, 0.005))) / len(a)
+    a = rng.integers(0, 1 << 16, (5_000, HASHES), dtype=np.uint16)
+    every = np.arange(len(a))
+    other = lambda s: np.where(rng.random(a.shape) < s, a, a + 1).astype(np.uint16)
+    kept = lambda s: len(likely(a, other(s), every, every, least_equal(0.75, 0.005))) / len(a)
     assert kept(0.75) > 0.97 and kept(0.8) > 0.999 and kept(0.5) < 0.001
