@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.language_model import score_texts
 from demandcast.llm.mixing import mix_sources
 from demandcast.llm.near_duplicates import near_duplicates
+from demandcast.llm.quality import score_quality
 from demandcast.llm.substrings import drop_repeats
 from demandcast.llm.token_counts import count_tokens
+from demandcast.llm.toxicity import score_toxicity
 from demandcast.llm.warc import read_records, write_archives
 from demandcast.session import new_output_dir
 from demandcast.sources.tables import read_table
@@ -50,3 +53,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates that it belongs to."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def remainder(divisor: int) -> Column:
+    """Splits documents into folds by the CRC-32 of their id's digits."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    scored = score_texts(read_table(spark, data_dir, "documents"), remainder(7) != 2)
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
+    return scored.withColumn("held_out", ~F.col("learned")).select(*columns)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; 0.3 passes."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), remainder(5) != 0)
+    return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, with lexicons from four fifths of the labels; 0.5 is toxic."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), remainder(5) != 0)
+    return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
