@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import components
+from demandcast.llm.joins import sized
 from demandcast.llm.words import grams, mix, slices
 from demandcast.session import materialize
 
@@ -30,8 +31,6 @@ BANDS, BAND_ROWS = 40, 6
 HASHES = 3 * BANDS * BAND_ROWS
 #: Hashes compared between two looks at the posterior.
 BATCH = 80
-#: Ids that are sent to every executor at most; more are joined by a shuffle.
-SMALL = 1_000_000
 #: Members of a bucket in one block.
 BLOCK = 256
 
@@ -106,7 +105,7 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def fingerprints(docs: DataFrame, n: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, ``node`` (a hash of its set) and band keys; the last two null without words."""
+    """Per row: doc_id, text_hash, n_shingles, ``node`` (a hash of its set) and band keys; null without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,10 +116,10 @@ def fingerprints(docs: DataFrame, n: int) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
                 bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))
                 node = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
-                ids = batch.column(0).slice(first, len(sets))
-                yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()), node, bands], ["doc_id", "n_shingles", "node", "bands"])
+                ids = [batch.column(c).slice(first, len(sets)) for c in (0, 2)]
+                yield pa.record_batch([*ids, pa.array([len(s) for s in sets], pa.int64()), node, bands], ["doc_id", "text_hash", "n_shingles", "node", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, bands array<bigint>")
 
 
 def candidate_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -134,8 +133,7 @@ def candidate_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                 columns = [pa.array([_set_key(s) for s in sets], pa.int64()), pa.array([r.tobytes() for r in whole], pa.binary())]
                 yield pa.record_batch([*columns, pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "signature", "shingles"])
 
-    small = F.broadcast(wanted) if wanted.count() <= SMALL else wanted
-    texts = docs.select("doc_id", "text").join(small, "doc_id", "left_semi").select("text")
+    texts = docs.select("doc_id", "text").join(sized(wanted), "doc_id", "left_semi").select("text")
     found = texts.mapInArrow(run, "node bigint, signature binary, shingles binary")
     return materialize(found.dropDuplicates(["node"]), "candidate_sets")
 
@@ -214,7 +212,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, miss: float
 
     Words compare without the case of A-Z; a text with fewer than ``n`` words has one shingle, all
     of them. Returns a row for each row: doc_id, n_shingles, component_id (the smallest doc_id that
-    links reach) and kept (doc_id = component_id).
+    links reach), kept (doc_id = component_id) and text_hash.
 
     Null, empty and blank texts link with nothing: each is its own component. Rows without an id
     have no component, are kept and connect nothing. Rows that share an id are compared
@@ -244,6 +242,6 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, miss: float
     ids = classes.select("node", "first_id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = materialize(ids.join(least, "component").select("node", "component_id"), "class_components")
-    rows = prints.select("doc_id", "n_shingles", "node").join(found, "node", "left")
+    rows = prints.select("doc_id", "text_hash", "n_shingles", "node").join(found, "node", "left")
     rows = rows.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
-    return rows.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    return rows.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_hash")

@@ -86,7 +86,7 @@ class RuleEnsemble:
 
 
 def fit_rules(rows: DataFrame) -> RuleEnsemble:
-    """Fit to at most FITTED of ``rows``: STATISTICS and ``label`` 0 or 1.
+    """Fit to ``rows``: STATISTICS and ``label`` 0 or 1.
 
     With one label only, or no rows, the ensemble has no rules and scores that label's share.
     """
@@ -94,9 +94,7 @@ def fit_rules(rows: DataFrame) -> RuleEnsemble:
     total, good = sum(counts.values()), counts.get(1, 0)
     if len(counts) < 2:
         return RuleEnsemble(4.0 if good else -4.0 if total else 0.0, [])
-    if total > FITTED:
-        rows = rows.filter(F.pmod(F.xxhash64(*STATISTICS), F.lit(1 << 20)) < int(FITTED / total * (1 << 20)))
-    rows = materialize(rows.withColumn("features", array_to_vector(F.array(*STATISTICS))), "rule_rows")
+    rows = rows.withColumn("features", array_to_vector(F.array(*STATISTICS)))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="sqrt").fit(rows)
     rules = path_rules(forest.toDebugString)
     held = rows.select("label", array_to_vector(F.array(*(r.column() for r in rules))).alias("features"))
@@ -105,16 +103,25 @@ def fit_rules(rows: DataFrame) -> RuleEnsemble:
     return RuleEnsemble(float(lasso.intercept), weighed)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
-    """Score all texts (doc_id, text) for quality, as ``labels`` (doc_id, quality) mark it.
+def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column) -> RuleEnsemble:
+    """Fit rules to the texts (doc_id, text) that ``labels`` (doc_id, quality) mark, FITTED of them at most.
 
-    Labels count only for rows where ``learn`` holds, an expression over doc_id. Returns a row
-    for each row: doc_id, text_hash, score from 0 to 1 and STATISTICS. Null and empty texts are scored
-    by their statistics. Labels that are null or repeat an id with another value are left out.
+    Labels count only where ``learn`` holds, an expression over doc_id. Those that are null or
+    repeat an id with another value are left out.
     """
-    stats = docs.select("doc_id", "text").select("doc_id", F.xxhash64("text").alias("text_hash"), *(c.alias(n) for n, c in statistics(F.col("text")).items()))
-    stats = materialize(stats, "text_statistics")
-    known = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("_max"))
-    known = known.filter((F.col("label") == F.col("_max")) & learn).select("doc_id", F.col("label").cast("double").alias("label"))
-    ensemble = fit_rules(stats.join(known, "doc_id").select("label", *STATISTICS))
-    return stats.select("doc_id", "text_hash", ensemble.score().alias("score"), *STATISTICS)
+    known = labels.filter("quality in (0, 1) and doc_id is not null").filter(learn).groupBy("doc_id")
+    known = known.agg(F.min("quality").cast("double").alias("label"), F.max("quality").alias("_most")).filter("label = _most").drop("_most")
+    known = materialize(known, "quality_labels")
+    share = min(1.0, FITTED / max(1, known.count()))
+    known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    return fit_rules(materialize(rows.select("label", *(c.alias(n) for n, c in statistics(F.col("text")).items())), "rule_rows"))
+
+
+def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
+    """``row``, a struct of all columns, and its text's quality ``score`` from 0 to 1 for each of ``docs``.
+
+    Null and empty texts are scored by their statistics as well.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in statistics(F.col("text")).items()))
+    return rows.select("row", ensemble.score().alias("score"))

@@ -7,13 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.decontamination import find_leaks
 from demandcast.llm.language_model import score_texts
 from demandcast.llm.mixing import mix_sources
 from demandcast.llm.near_duplicates import near_duplicates
-from demandcast.llm.quality import score_quality
+from demandcast.llm.quality import learn_quality, score_quality
 from demandcast.llm.substrings import drop_repeats
 from demandcast.llm.token_counts import count_tokens
 from demandcast.llm.toxicity import score_toxicity
+from demandcast.llm.vectors import near_vectors
 from demandcast.llm.warc import read_records, write_archives
 from demandcast.session import new_output_dir
 from demandcast.sources.tables import read_table
@@ -69,7 +71,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels; 0.3 passes."""
-    scored = score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), remainder(5) != 0)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = learn_quality(docs, read_table(spark, data_dir, "labels"), remainder(5) != 0)
+    scored = score_quality(docs, rules).select("row.doc_id", "score")
     return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -77,3 +81,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, with lexicons from four fifths of the labels; 0.5 is toxic."""
     scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), remainder(5) != 0)
     return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark questions, as they are or with other values."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links at a cosine of 0.9 or more, and its group."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
