@@ -63,7 +63,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, run: int = RUN) -> DataFra
     parts = materialize(parts.select("item_id", F.col("_w.at").alias("_item_at"), F.col("_w.window").alias("window")), "item_windows")
 
     rows = docs.filter("doc_id is not null").select("doc_id", "text")
-    found = rows.select("doc_id", F.explode(windows(template(plain(F.col("text"))), STRIDE)).alias("_w")).select("doc_id", "_w.*")
+    # words are a column of their own, or every window would make them anew
+    found = rows.select("doc_id", template(plain(F.col("text"))).alias("_words"))
+    found = found.select("doc_id", F.explode(windows(F.col("_words"), STRIDE)).alias("_w")).select("doc_id", "_w.*")
     found = found.join(sized(parts), "window").select("doc_id", "item_id", (F.col("at") - F.col("_item_at")).alias("shift"))
     found = materialize(found.distinct(), "leak_candidates")
 
