@@ -123,5 +123,7 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
 
     Null and empty texts are scored by their statistics as well.
     """
-    rows = docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in statistics(F.col("text")).items()))
-    return rows.select("row", ensemble.score().alias("score"))
+    values = F.struct(*(c.alias(n) for n, c in statistics(F.col("text")).items()))
+    # exploding an array of one keeps Spark from making the statistics anew for every rule that a filter uses
+    rows = docs.select(F.struct("*").alias("row"), F.explode(F.array(values)).alias("_values"))
+    return rows.select("row", "_values.*").select("row", ensemble.score().alias("score"))
