@@ -79,7 +79,8 @@ def chunked_previous(
 ) -> DataFrame:
     """The journey lag on range partitions of the full order, for journeys of any size."""
     n = _partitions(events, partitions)
-    chunked = events.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    # stored once: ranges come from a sample, so computing them twice could cut the journeys differently
+    chunked = materialize(events.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id()), "journey_chunks")
 
     w = Window.partitionBy("_chunk", *keys).orderBy(*order)
     local = chunked.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
