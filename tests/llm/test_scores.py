@@ -7,7 +7,8 @@ from demandcast.llm.language_model import score_texts
 from demandcast.llm.quality import learn_quality, score_quality
 from demandcast.llm.toxicity import score_toxicity
 
-TRAIN = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+def train():
+    return F.crc32(F.col("doc_id").cast("string")) % 5 != 0
 
 
 @pytest.fixture(scope="module")
@@ -18,19 +19,19 @@ def tables(spark):
 
 def accuracy(scored, labels, label, least):
     right = (F.col("score") >= least).cast("int") == F.col(label)
-    rows = scored.join(labels.filter(~TRAIN), "doc_id").groupBy(label).agg(F.avg(right.cast("double"))).collect()
+    rows = scored.join(labels.filter(~train()), "doc_id").groupBy(label).agg(F.avg(right.cast("double"))).collect()
     return {r[0]: r[1] for r in rows}
 
 
 def test_quality_of_held_out_texts(tables):
     docs, labels = tables
-    scored = score_quality(docs, learn_quality(docs, labels, TRAIN)).select("row.doc_id", "score")
+    scored = score_quality(docs, learn_quality(docs, labels, train())).select("row.doc_id", "score")
     found = accuracy(scored, labels, "quality", 0.3)
     assert found[0] > 0.95 and found[1] > 0.99
 
 
 def test_toxicity_of_held_out_texts(tables):
-    found = accuracy(score_toxicity(*tables, TRAIN), tables[1], "toxic", 0.5)
+    found = accuracy(score_toxicity(*tables, train()), tables[1], "toxic", 0.5)
     assert found[1] > 0.85 and found[0] > 0.95
 
 
