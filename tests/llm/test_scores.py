@@ -45,3 +45,10 @@ def test_language_model_counts_and_odd_rows(spark):
     log = lambda c: __import__("math").log10((c + 1) / (n + v + 1))
     assert abs(got[100].base_score - (log(180) + log(0) + log(60) + log(60))) < 1e-9
     assert got[0].score > got[0].base_score - 1 and got[101].score == got[102].score and all(r.score < 0 for r in got.values())
+
+
+def test_language_model_beats_word_counts_on_held_out_texts(tables):
+    learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    rows = score_texts(tables[0], learn).filter("not learned")
+    base, score, n = rows.agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first()
+    assert (score - base) / n > 0.2
