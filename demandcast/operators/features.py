@@ -262,24 +262,20 @@ def rolling_sums(panel: DataFrame, cols: tuple[str, ...] = ROLLED, size: int = 4
     return panel.select("*", *[F.sum(c).over(w).cast("bigint").alias(f"{c}_last_3_weeks") for c in cols])
 
 
-def prior_week_sums(panel: DataFrame, cols: tuple[str, ...] = ROLLED, weeks: int = 3) -> DataFrame:
-    """Per panel row, each count of its series summed over the ``weeks`` calendar weeks before it.
+def with_prior_weeks(panel: DataFrame, cols: tuple[str, ...] = ROLLED, weeks: int = 3) -> DataFrame:
+    """Add ``<c>_prior_3_weeks``: each count of the row's series over the ``weeks`` calendar weeks before it.
 
     All prices of the series count; the current week is excluded; weeks with no
-    rows add nothing. Series totals per week are windowed over a consecutive
-    week index, then joined back to the panel rows.
+    rows add nothing. One range window over a consecutive week index.
     """
-    per_week = panel.groupBy(*SERIES_KEYS, "year_week").agg(*[F.sum(c).alias(c) for c in cols])
-    per_week = per_week.withColumn("_wk", week_index("year_week"))
     w = Window.partitionBy(*SERIES_KEYS).orderBy("_wk").rangeBetween(-weeks, -1)
-    prior = per_week.select(
-        *SERIES_KEYS,
-        "year_week",
-        *[F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint").alias(f"{c}_prior_3_weeks") for c in cols],
-    )
-    return panel.select(*PANEL_KEYS).join(prior, [*SERIES_KEYS, "year_week"], "left").select(
-        *PANEL_KEYS, *[f"{c}_prior_3_weeks" for c in cols]
-    )
+    sums = [F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint").alias(f"{c}_prior_3_weeks") for c in cols]
+    return panel.withColumn("_wk", week_index("year_week")).select("*", *sums).drop("_wk")
+
+
+def prior_week_sums(panel: DataFrame, cols: tuple[str, ...] = ROLLED, weeks: int = 3) -> DataFrame:
+    """The panel's keys with the history features of ``with_prior_weeks``."""
+    return with_prior_weeks(panel, cols, weeks).select(*PANEL_KEYS, *[f"{c}_prior_3_weeks" for c in cols])
 
 
 def labelled_panel(events: DataFrame) -> DataFrame:

@@ -93,13 +93,14 @@ def key_hash_fraction(keys: list[str], seed: int = 42) -> Column:
     """A number in [0, 1) fixed by the key values and the seed alone.
 
     Built from the first 32 bits of an MD5 of the key text; prices enter as
-    whole cents so the text does not depend on float formatting.
+    whole cents so the text does not depend on float formatting; a price
+    without such a number (NaN, or beyond a bigint) is left out.
     """
     parts = [F.lit(str(seed))]
     for k in keys:
         c = F.col(k)
         if k == "price":
-            c = F.round(c * 100).cast("bigint")
+            c = F.round(c * 100).try_cast("bigint")
         parts.append(c.cast("string"))
     digest = F.md5(F.concat_ws("|", *parts))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(float(2**32))

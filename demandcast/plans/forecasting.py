@@ -220,10 +220,10 @@ SELECT runs.run_id, runs.model_kind, {metrics_sql('s.y', 's.p')}
 FROM runs LEFT JOIN scored s ON s.run_id = runs.run_id GROUP BY runs.run_id, runs.model_kind"""
 
 
-def naive_metrics(rolled: DataFrame) -> DataFrame:
+def naive_metrics(weekly: DataFrame) -> DataFrame:
     """Score each purchase row against the previous row of its series (which may have 0 purchases)."""
     w = Window.partitionBy(*SERIES_KEYS).orderBy("year_week", "price")
-    prev = rolled.select("purchase", F.lag("purchase").over(w).alias("_prev"))
+    prev = weekly.select("purchase", F.lag("purchase").over(w).alias("_prev"))
     scored = prev.where((F.col("purchase") != 0) & F.col("_prev").isNotNull()).select(
         F.col("purchase").cast("double").alias("y"), F.col("_prev").cast("double").alias("p")
     )
@@ -232,7 +232,7 @@ def naive_metrics(rolled: DataFrame) -> DataFrame:
 
 def naive_last_week_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of predicting each purchase row by the previous row of its series."""
-    return naive_metrics(forecast_panel(shop_events(spark, data_dir)))
+    return naive_metrics(feat.weekly_counts(shop_events(spark, data_dir)))
 
 
 NAIVE_LAST_WEEK_METRICS_SQL = f"""WITH {PANEL_CTES},

@@ -129,7 +129,7 @@ ROLLING_EVENT_SUMS_SQL = f"WITH {PANEL_CTES} SELECT * FROM rolled"
 
 def panel_rows_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly panel rows per ISO week."""
-    return feat.rows_per_week(feat.weekly_panel(shop_events(spark, data_dir)))
+    return feat.rows_per_week(feat.weekly_counts(shop_events(spark, data_dir)))
 
 
 PANEL_ROWS_PER_WEEK_SQL = f"WITH {PANEL_CTES} SELECT year_week, CAST(count(*) AS BIGINT) AS rows FROM panel GROUP BY 1"
@@ -137,7 +137,7 @@ PANEL_ROWS_PER_WEEK_SQL = f"WITH {PANEL_CTES} SELECT year_week, CAST(count(*) AS
 
 def prior_week_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weekly panel row: its series' event counts over the three calendar weeks before."""
-    return feat.prior_week_sums(feat.weekly_panel(shop_events(spark, data_dir)))
+    return feat.prior_week_sums(feat.weekly_counts(shop_events(spark, data_dir)))
 
 
 WEEK_INDEX_SQL = (

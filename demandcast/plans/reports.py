@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions import dates
+from demandcast.functions.dates import event_date, year_week
 from demandcast.operators import activity, profile
+from demandcast.session import new_output_dir
 from demandcast.sources.tables import EVENT_COLUMNS, shop_events
 
 
@@ -328,6 +330,67 @@ FROM shop_events
 """
 
 
+def panel_coverage(events: DataFrame) -> DataFrame:
+    """Per ISO week: all events and purchases, those with a price other than 0, and their shares."""
+    bought = F.col("event_type").eqNullSafe("purchase")
+    priced = F.coalesce(F.col("price") != 0.0, F.lit(False))
+    weeks = events.groupBy(year_week(event_date("event_time")).cast("int").alias("year_week")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(bought).alias("purchases"),
+        F.count_if(priced).alias("panel_events"),
+        F.count_if(priced & bought).alias("panel_purchases"),
+    )
+    return weeks.select(
+        "*",
+        F.try_divide("panel_events", "events").alias("event_share"),
+        F.try_divide("panel_purchases", "purchases").alias("purchase_share"),
+    )
+
+
+def panel_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week, the share of events and of purchases that the price rules let into the weekly panel."""
+    return panel_coverage(shop_events(spark, data_dir))
+
+
+PANEL_COVERAGE_REPORT_SQL = """WITH w AS (
+  SELECT CAST(isoyear(event_time) * 100 + week(event_time) AS INTEGER) AS year_week,
+         event_type = 'purchase' AS bought, coalesce(price <> 0, false) AS priced FROM shop_events)
+SELECT year_week, CAST(count(*) AS BIGINT) AS events, CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS purchases,
+       CAST(count(*) FILTER (WHERE priced) AS BIGINT) AS panel_events,
+       CAST(count(*) FILTER (WHERE priced AND bought) AS BIGINT) AS panel_purchases,
+       count(*) FILTER (WHERE priced) / count(*) AS event_share,
+       count(*) FILTER (WHERE priced AND bought) / nullif(count(*) FILTER (WHERE bought), 0) AS purchase_share
+FROM w GROUP BY year_week"""
+
+
+# A product above this share of all events is a heavy hitter.
+HEAVY_SHARE = 0.005
+# Values that a frequency summary tracks: its error stays below 0.05% of the events it has seen.
+TRACKED = 10_000
+
+
+def heavy_products(events: DataFrame, folder: str) -> DataFrame:
+    """Products with more than HEAVY_SHARE of all events and their estimated counts.
+
+    Writes one frequency summary of bounded size per monthly file to ``folder``, then merges the
+    stored summaries.
+    """
+    summary = F.expr(f"approx_top_k_accumulate(product_id, {TRACKED})").alias("summary")
+    events.groupBy("src_file").agg(summary, F.count(F.lit(1)).alias("events")).write.parquet(folder)
+    merged = events.sparkSession.read.parquet(folder).agg(
+        F.expr(f"approx_top_k_combine(summary, {TRACKED})").alias("summary"), F.sum("events").alias("events")
+    )
+    most = int(1 / HEAVY_SHARE) * 2  # more products than can hold such a share
+    found = merged.select("events", F.expr(f"explode(approx_top_k_estimate(summary, {most}))").alias("_top"))
+    found = found.where(F.col("_top.count") > HEAVY_SHARE * F.col("events"))
+    return found.select(F.col("_top.item").alias("product_id"), F.col("_top.count").alias("count"))
+
+
+def approx_top_products_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with more than 0.5% of all events, from mergeable summaries of bounded size."""
+    return heavy_products(shop_events(spark, data_dir), new_output_dir(spark, "product_summaries"))
+
+
 def brand_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands written in several spellings (case or outer white space) and their event counts."""
     return profile.brand_variants(shop_events(spark, data_dir))

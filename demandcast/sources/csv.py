@@ -16,8 +16,18 @@ TEXT_FIELDS = tuple(c for c in LINE_COLUMNS if c not in ("src_file", "line_no"))
 
 
 def read_raw(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
-    """CSV files with a header, every column as text, plus the file name each row came from."""
-    df = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(paths)
+    """CSV files with a header, every column as text, plus the file name each row came from.
+
+    Files are read together only if their header lines are equal, so each file's own header
+    names its fields; a column that a file lacks is null there.
+    """
+    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+    by_header: dict[str, list[str]] = {}
+    for (path,) in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path").toLocalIterator():
+        header = spark.read.text(path).first()
+        if header is not None:
+            by_header.setdefault(header[0], []).append(path)
+    df = union_periods(*(reader.csv(files) for files in by_header.values())) if by_header else reader.csv(paths)
     return df.withColumn("src_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
 
 

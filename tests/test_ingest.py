@@ -101,3 +101,11 @@ def test_read_events_from_csv(spark, sf001):
     expected = ingest.typed_events(ingest.validate_lines(lines))
     assert typed.count() == expected.count()
     assert "line_no" not in typed.columns and dict(typed.dtypes)["event_time"] == "timestamp_ntz"
+
+
+def test_each_file_names_its_own_fields(spark, tmp_path):
+    # made-up lines of two files whose headers differ in order and in columns
+    (tmp_path / "a.csv").write_text("product_id,category_id,brand\n1,20,x\n")
+    (tmp_path / "b.csv").write_text("category_id,product_id\n40,3\n")
+    got = csv.read_event_lines(spark, str(tmp_path)).select("src_file", "product_id", "category_id", "brand").collect()
+    assert sorted(map(tuple, got)) == [("a.csv", "1", "20", "x"), ("b.csv", "3", "40", None)]

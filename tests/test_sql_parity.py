@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows
 
-MODULES = ("reports", "funnel", "panel", "ingest", "forecasting")
+MODULES = ("customers", "reports", "funnel", "panel", "ingest", "forecasting")
 
 
 def _cases():
