@@ -47,6 +47,12 @@ def test_language_model_counts_and_odd_rows(spark):
     assert got[0].score > got[0].base_score - 1 and got[101].score == got[102].score and all(r.score < 0 for r in got.values())
 
 
+def test_very_long_words_cost_more_the_longer_they_are(spark):
+    texts = [(i, "the cat sat on the mat") for i in range(40)] + [(50, "xq" * 500), (51, "xq" * 5000)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 40).collect()}
+    assert float("-inf") < got[51] < 5 * got[50] < 0
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(tables):
     learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     rows = score_texts(tables[0], learn).filter("not learned")
