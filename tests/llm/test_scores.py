@@ -53,6 +53,14 @@ def test_very_long_words_cost_more_the_longer_they_are(spark):
     assert float("-inf") < got[51] < 5 * got[50] < 0
 
 
+def test_language_model_knows_which_words_follow_each_other(spark):
+    pairs = [("red", "fox"), ("tall", "cow")]
+    texts = [(i, " ".join(w for k in range(8) for w in pairs[(i >> k % 6) & 1])) for i in range(64)]
+    texts += [(100, "red fox"), (101, "tall cow"), (102, "red cow"), (103, "tall fox")]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 64).collect()}
+    assert got[100] + got[101] > got[102] + got[103] + 1
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(tables):
     learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     rows = score_texts(tables[0], learn).filter("not learned")
