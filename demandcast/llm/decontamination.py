@@ -1,9 +1,10 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
 Texts are reduced to templates: each number, unit and name becomes a placeholder of its type,
-one word for one word. Windows of template words are hashed and joined with those of the
-benchmark. Where one agrees, document and question are laid over each other: a run of equal template
-words counts if each value in the question's slots is always replaced by the same value.
+one word for one word. Names show only by their case, so a second form keeps them as words: it
+finds copies in capitals or small letters. Windows of both forms are hashed and joined with those of the
+benchmark. Where one agrees, document and question are laid over each other: a run of equal
+words counts as far as each value in the question's slots is always replaced by the same value in it.
 Everything is a Spark column expression.
 """
 
@@ -17,7 +18,7 @@ from demandcast.session import materialize
 
 #: Words of a window; documents have one at every STRIDE-th word, the benchmark at every word.
 WINDOW, STRIDE = 8, 5
-#: A run of so many equal template words always holds a window of the document.
+#: A run of so many words that are equal in one form always holds a window of the document.
 RUN = WINDOW + STRIDE - 1
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?|pounds?|dollars?|euros?|cents?|percent|degrees?"
 
@@ -27,51 +28,62 @@ def plain(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\p{Z}]+", " "))
 
 
-def template(text: Column) -> Column:
-    """The words of a ``plain`` text in lower case without signs; numbers, units and names replaced."""
+def template(text: Column, names: bool = True) -> Column:
+    """The words of a ``plain`` text in lower case without signs; numbers, units and, with ``names``, names replaced."""
     text = F.regexp_replace(text, r"(?<![^ ])[^\p{L}\p{N} ]*\p{N}[^ ]*", "0num")
-    text = F.regexp_replace(text, rf"0num (?:{UNITS})(?![\p{{L}}\p{{N}}])", "0num 0unit")
-    text = F.regexp_replace(text, r"(?<=[^ .!?:] )\p{Lu}[\p{Ll}\p{M}]+", "0name")
+    text = F.regexp_replace(text, rf"0num (?i:{UNITS})(?![\p{{L}}\p{{N}}])", "0num 0unit")
+    if names:
+        text = F.regexp_replace(text, r"(?<=[^ .!?:] )\p{Lu}[\p{Ll}\p{M}]+", "0name")
     return F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N} ]+", ""), " ")
 
 
-def windows(words: Column, stride: int) -> Column:
-    """``at`` (from 1) and ``window`` hash for the first word of each window."""
-    hashed = lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at, F.lit(WINDOW))).alias("window"))
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW + 1, F.lit(stride))
-    return F.when(F.size(words) >= WINDOW, F.transform(starts, hashed))
+def windows(rows: DataFrame, key: str, stride: int) -> DataFrame:
+    """``key``, ``at`` (from 1) and ``window`` hash for the first word of each window of _words and _cased."""
+    hashed = lambda words, at: F.xxhash64(F.slice(words, at, F.lit(WINDOW)))
+    starts = F.sequence(F.lit(1), F.size("_words") - WINDOW + 1, F.lit(stride))
+    both = F.transform(starts, lambda at: F.struct(at.alias("at"), hashed("_words", at).alias("a"), hashed("_cased", at).alias("b")))
+    rows = rows.select(key, F.explode(F.when(F.size("_words") >= WINDOW, both)).alias("_w")).select(key, "_w.*")
+    return rows.select(key, "at", F.explode(F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))).alias("window"))
 
 
-def longest_run(equal: Column) -> Column:
-    step = lambda s, e: F.struct(F.when(e, s["now"] + 1).otherwise(0).alias("now"), F.greatest(s["best"], F.when(e, s["now"] + 1).otherwise(0)).alias("best"))
-    return F.aggregate(equal, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), step, lambda s: s["best"])
+def longest_run(words: Column) -> Column:
+    """``first``, ``last`` and ``size`` of the longest run of ``words`` (equal, at, clash) that are equal and
+    don't follow their ``clash``, the last place where the same value was replaced otherwise."""
+
+    def step(s: Column, w: Column) -> Column:
+        first = F.when(w["equal"], F.greatest(s["first"], w["clash"] + 1)).otherwise(w["at"] + 1)
+        here = F.struct((w["at"] - first + 1).alias("size"), first.alias("first"), w["at"].alias("last"))
+        return F.struct(first.alias("first"), F.when(here["size"] > s["best"]["size"], here).otherwise(s["best"]).alias("best"))
+
+    none = F.struct(F.lit(0).alias("size"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+    return F.aggregate(words, F.struct(F.lit(0).alias("first"), none.alias("best")), step, lambda s: s["best"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, run: int = RUN) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it contains.
 
-    They share a run of at least ``run`` template words (RUN is the least), in which equal slot values
+    They share a run of at least ``run`` words (RUN is the least), in which equal slot values
     of the item are equal in the document too. Returns doc_id, item_id, words (the longest
-    run) and changed (slots with other values). Null, empty and shorter texts match nothing.
+    run) and changed (slots with other values in it). Null, empty and shorter texts match nothing.
     Rows without an id are left out; rows that repeat an id count as one document.
     """
     if run < RUN:
         raise ValueError(f"runs of fewer than {RUN} words can be missed")
     items = benchmark.filter("item_id is not null").select("item_id", plain(F.col("text")).alias("_item"))
-    items = items.withColumn("_words", template(F.col("_item")))
-    parts = items.select("item_id", "_item", "_words", F.explode(windows(F.col("_words"), 1)).alias("_w"))
-    parts = materialize(parts.select("item_id", F.col("_w.at").alias("_item_at"), F.col("_w.window").alias("window")), "item_windows")
+    items = items.withColumn("_words", template(F.col("_item"))).withColumn("_cased", template(F.col("_item"), names=False))
+    parts = materialize(windows(items, "item_id", 1).withColumnRenamed("at", "_item_at"), "item_windows")
 
     rows = docs.filter("doc_id is not null").select("doc_id", "text")
     # words are a column of their own, or every window would make them anew
-    found = rows.select("doc_id", template(plain(F.col("text"))).alias("_words"))
-    found = found.select("doc_id", F.explode(windows(F.col("_words"), STRIDE)).alias("_w")).select("doc_id", "_w.*")
-    found = found.join(sized(parts), "window").select("doc_id", "item_id", (F.col("at") - F.col("_item_at")).alias("shift"))
+    found = rows.select("doc_id", plain(F.col("text")).alias("_doc"))
+    found = found.select("doc_id", template(F.col("_doc")).alias("_words"), template(F.col("_doc"), names=False).alias("_cased"))
+    found = windows(found, "doc_id", STRIDE).join(sized(parts), "window").select("doc_id", "item_id", (F.col("at") - F.col("_item_at")).alias("shift"))
     found = materialize(found.distinct(), "leak_candidates")
 
     texts = rows.join(sized(materialize(found.select("doc_id").distinct(), "leak_documents")), "doc_id")
     texts = texts.select("doc_id", plain(F.col("text")).alias("_doc"))
     texts = texts.withColumn("_template", template(F.col("_doc"))).withColumn("_raw", F.split("_doc", " "))
+    texts = texts.withColumn("_template_cased", template(F.col("_doc"), names=False))
     pairs = texts.join(found, "doc_id").join(items, "item_id")
     # lay the item over the document: word i of the item is word i + shift there
     first = F.greatest(F.lit(1), 1 - F.col("shift"))
@@ -80,13 +92,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, run: int = RUN) -> DataFra
     value = lambda word: F.regexp_replace(F.lower(word), r"[^\p{L}\p{N}.]+|[.]+$", "")
     zipped = F.arrays_zip(
         laid(F.col("_words"), first).alias("a"), laid(F.col("_template"), first + F.col("shift")).alias("b"),
+        laid(F.col("_cased"), first).alias("c"), laid(F.col("_template_cased"), first + F.col("shift")).alias("d"),
         laid(F.split("_item", " "), first).alias("x"), laid(F.col("_raw"), first + F.col("shift")).alias("y"),
     )
-    pairs = pairs.select("doc_id", "item_id", zipped.alias("_both"))
-    slots = F.filter("_both", lambda w: (w["a"] == w["b"]) & w["a"].isin("0num", "0name", "0unit"))
-    slots = F.array_distinct(F.transform(slots, lambda w: F.struct(w["a"].alias("kind"), value(w["x"]).alias("x"), value(w["y"]).alias("y"))))
-    pairs = pairs.select("doc_id", "item_id", longest_run(F.transform("_both", lambda w: w["a"] == w["b"])).alias("words"), slots.alias("_slots"))
-    same = F.size("_slots") == F.size(F.array_distinct(F.transform("_slots", lambda s: F.struct(s["kind"], s["x"]))))
-    changed = F.size(F.filter("_slots", lambda s: s["x"] != s["y"]))
-    pairs = pairs.filter((F.col("words") >= run) & same).select("doc_id", "item_id", "words", changed.alias("changed"))
+    equal = lambda w: (w["a"] == w["b"]) | (w["c"] == w["d"])
+    pairs = pairs.select("doc_id", "item_id", F.transform(zipped, lambda w, i: F.struct(
+        (i + 1).alias("at"), equal(w).alias("equal"), w["a"].alias("kind"), value(w["x"]).alias("x"), value(w["y"]).alias("y"))).alias("_both"))
+    slots = F.filter("_both", lambda w: w["equal"] & w["kind"].isin("0num", "0name", "0unit"))
+    pairs = pairs.select("doc_id", "item_id", "_both", slots.alias("_slots"))
+    other = lambda w: F.filter("_slots", lambda s: (s["at"] < w["at"]) & (s["kind"] == w["kind"]) & (s["x"] == w["x"]) & (s["y"] != w["y"]))
+    clash = lambda w: F.when(w["kind"].startswith("0"), F.coalesce(F.array_max(F.transform(other(w), lambda s: s["at"])), F.lit(0))).otherwise(0)
+    words = F.transform("_both", lambda w: F.struct(w["at"].alias("at"), w["equal"].alias("equal"), clash(w).alias("clash")))
+    pairs = pairs.select("doc_id", "item_id", "_slots", longest_run(words).alias("_run")).filter(F.col("_run.size") >= run)
+    changed = F.filter("_slots", lambda s: s["at"].between(F.col("_run.first"), F.col("_run.last")) & (s["x"] != s["y"]))
+    changed = F.size(F.array_distinct(F.transform(changed, lambda s: F.struct(s["kind"], s["x"]))))
+    pairs = pairs.select("doc_id", "item_id", F.col("_run.size").alias("words"), changed.alias("changed"))
     return pairs.groupBy("doc_id", "item_id").agg(F.max("words").alias("words"), F.min("changed").alias("changed"))

@@ -8,10 +8,12 @@ def test_finds_questions_with_other_values(spark):
     other = ITEM.replace("Tom", "Bob").replace("12", "40").replace("3 dollars", "9 euros").replace("Ann", "Eve")
     mixed = ITEM.replace("Tom", "Bob", 1).replace("12", "40", 1)
     texts = {1: filler + ITEM + " " + filler, 2: filler * 3 + other, 3: filler * 4, 4: filler + mixed, 5: ITEM.upper(), 6: None, 7: "", 8: ITEM[:30], 9: other}
+    texts |= {10: " ".join(mixed.split()[2:16]), 11: ITEM.lower()}  # 10 has no run of 12 words with steady values
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()] + [(1, filler, 0), (1, texts[1], 0), (None, ITEM, 0)], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(7, ITEM, 0), (8, "too short", 0), (9, None, 0), (None, ITEM, 0)], "item_id long, text string, doc_id int")
     found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, items).collect()}
-    assert {k for k in found if k[0] != 5} == {(1, 7), (2, 7), (9, 7)}
+    assert set(found) == {(i, 7) for i in (1, 2, 4, 5, 9, 11)}
+    assert found[4, 7].words == 23 and found[5, 7].words == found[11, 7].words == len(ITEM.split())
     assert found[1, 7].changed == 0 and found[2, 7].changed >= 3
     assert found[1, 7].words >= 25
 
