@@ -3,8 +3,8 @@
 Documents whose sets of word shingles are equal are one class from the start. The classes'
 MinHash signatures are cut into bands; classes that share a band are candidates. Candidates are
 compared by batches of their signatures: after each batch, the posterior of their similarity says
-whether it can still reach the threshold, and a pair is given up once that is less likely than
-the chosen miss probability. Pairs that come through are decided on their full sets.
+whether it can still reach the threshold, and a pair is given up once that is so unlikely
+that all batches together keep to the chosen miss probability. Pairs that come through are decided on their full sets.
 
 No bucket is expanded into all its pairs. At first its members are compared with one of them. Then
 only members still apart from the bucket's largest component are compared, as arrays in blocks.
@@ -68,8 +68,11 @@ def least_equal(similarity: float, miss: float) -> list[int]:
     """After each batch, the equal hashes below which a pair is given up.
 
     With a uniform prior and m of n hashes equal, the similarity has a beta posterior; the bound is
-    the smallest m that leaves ``similarity`` or more a probability of ``miss`` at least.
+    the smallest m that leaves ``similarity`` or more a high enough probability. A pair of just that
+    similarity is given up by all batches together with a chance of ``miss`` at most: a batch has an equal
+    share of it, and the chance of so few equal hashes is at most the posterior over 1 - ``similarity``.
     """
+    least = miss * (1 - similarity) / (HASHES // BATCH)
     grid = (np.arange(4000) + 0.5) / 4000
     out = []
     for n in range(BATCH, HASHES + 1, BATCH):
@@ -77,7 +80,7 @@ def least_equal(similarity: float, miss: float) -> list[int]:
         log = m * np.log(grid) + (n - m) * np.log1p(-grid)
         density = np.exp(log - log.max(1, keepdims=True))
         tail = density[:, grid >= similarity].sum(1) / density.sum(1)
-        out.append(int(np.argmax(tail >= miss)))
+        out.append(int(np.argmax(tail >= least)))
     return out
 
 
@@ -207,7 +210,7 @@ def _columns(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
     return (*(rows.field(k).to_numpy() for k in range(3)), _matrix(rows.field(3)))
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, miss: float = 0.005) -> DataFrame:
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, miss: float = 0.0001) -> DataFrame:
     """Group documents (doc_id, text) whose sets of ``n``-word shingles are ``percent`` % similar or more.
 
     Words compare without the case of A-Z; a text with fewer than ``n`` words has one shingle, all
@@ -216,7 +219,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, miss: float
 
     Null, empty and blank texts link with nothing: each is its own component. Rows without an id
     have no component, are kept and connect nothing. Rows that share an id are compared
-    by their own texts. ``miss`` is the chance to give up a pair that is just similar enough.
+    by their own texts. ``miss`` is the chance that signatures give up a pair that is just similar enough.
     """
     prints = materialize(fingerprints(docs, n), "fingerprints")
     classes = prints.filter("node is not null").groupBy("node")

@@ -61,3 +61,11 @@ def test_similar_pairs_are_rarely_given_up():
     other = lambda s: np.where(rng.random(a.shape) < s, a, a + 1).astype(np.uint16)
     kept = lambda s: len(likely(a, other(s), every, every, least_equal(0.75, 0.005))) / len(a)
     assert kept(0.75) > 0.97 and kept(0.8) > 0.999 and kept(0.5) < 0.001
+
+
+def test_all_looks_together_keep_to_the_miss_probability():
+    rng = np.random.default_rng(1)
+    a = np.zeros((40_000, HASHES), np.uint16)
+    every = np.arange(len(a))
+    other = (rng.random(a.shape, np.float32) >= 0.75).astype(np.uint16)
+    assert len(likely(a, other, every, every, least_equal(0.75, 0.005))) >= 0.995 * len(a)
