@@ -2,7 +2,8 @@
 
 Two codebooks, one for each half of the vectors, span a grid of cells. Every vector lies in one cell
 and searches those nearest to it, in the order of its distance to both codewords. How many it
-visits is settled on a sample: enough for the wanted recall of pairs found by brute force.
+visits is settled on a sample: enough for the wanted recall of its pairs found by brute force, and of
+neighbours made for its vectors that are just close enough to link.
 Vectors in a visited cell are compared exactly, as blocks of matrices.
 """
 
@@ -23,8 +24,8 @@ FITTED = 6_000
 RECALL = 0.99
 #: Codewords of a half at most, and vectors that a cell should hold.
 CODEWORDS, CELL = 1_024, 12
-#: Cells that a vector visits at most if the sample has too few pairs to tell, and vectors in a block.
-VISITS, BLOCK = 48, 1_024
+#: Vectors in a block.
+BLOCK = 1_024
 
 
 def _distances(x: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -45,30 +46,47 @@ def k_means(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def nearest_cells(x: np.ndarray, books: list[np.ndarray], n: int) -> np.ndarray:
     """The ``n`` cells nearest to each vector, in order of the sum of both distances.
 
-    A cell among the n first has codewords among the n first of each half, so only these are combined.
+    The cells whose codewords are both at least as near come before a cell, so codewords are only combined
+    if the product of their ranks is at most n.
     """
     half, k = x.shape[1] // 2, len(books[1])
     halves = [_distances(part, book) for part, book in zip((x[:, :half], x[:, half:]), books)]
     ranks = [np.argsort(d, 1)[:, :n] for d in halves]
     near = [np.take_along_axis(d, r, 1) for d, r in zip(halves, ranks)]
-    sums = (near[0][:, :, None] + near[1][:, None, :]).reshape(len(x), -1)
-    cells = (ranks[0][:, :, None] * k + ranks[1][:, None, :]).reshape(len(x), -1)
+    a, b = np.nonzero(np.outer(np.arange(ranks[0].shape[1]) + 1, np.arange(ranks[1].shape[1]) + 1) <= n)
+    sums = near[0][:, a] + near[1][:, b]
+    cells = ranks[0][:, a] * k + ranks[1][:, b]
     n = min(n, sums.shape[1])
     first = np.argpartition(sums, n - 1, 1)[:, :n]
     order = np.argsort(np.take_along_axis(sums, first, 1), 1)
     return np.take_along_axis(cells, np.take_along_axis(first, order, 1), 1)
 
 
-def needed_visits(x: np.ndarray, books: list[np.ndarray], least: float) -> int:
-    """Visits after which RECALL of the sample's linked pairs are found."""
+def visits_between(x: np.ndarray, y: np.ndarray, books: list[np.ndarray]) -> np.ndarray:
+    """How many cells each vector of ``x`` visits until it comes to that of its partner in ``y``."""
+    half, out = x.shape[1] // 2, np.empty(len(x), np.int64)
+    (a, own_a), (b, own_b) = (
+        (_distances(x[:, part], book), _distances(y[:, part], book).argmin(1)) for part, book in zip((slice(half), slice(half, None)), books)
+    )
+    for i in range(len(x)):
+        out[i] = np.searchsorted(np.sort(b[i]), a[i, own_a[i]] + b[i, own_b[i]] - a[i]).sum()
+    return out + 1
+
+
+def needed_visits(x: np.ndarray, fresh: np.ndarray, books: list[np.ndarray], least: float) -> int:
+    """Visits after which RECALL of linked pairs are found, both of the sample's own, if it has enough,
+    and of ``fresh`` vectors, which the codebooks weren't fitted to, with neighbours made at a cosine of ``least``."""
+    rng = np.random.default_rng(4)
+    aside = rng.normal(size=fresh.shape)
+    aside -= (aside * fresh).sum(1, keepdims=True) * fresh
+    aside /= np.maximum(np.sqrt((aside**2).sum(1, keepdims=True)), 1e-9)
+    pairs = [(fresh, least * fresh + np.sqrt(max(0, 1 - least**2)) * aside)]
     i, j = np.nonzero(np.triu(x @ x.T >= least, 1))
-    if len(i) < 50:
-        return VISITS
-    cells = nearest_cells(x, books, min(256, len(books[0]) * len(books[1])))
-    some = np.random.default_rng(4).permutation(len(i))[:20_000]
-    hits = cells[i[some]] == cells[j[some], :1]
-    rank = np.where(hits.any(1), hits.argmax(1), cells.shape[1] - 1)
-    return int(np.quantile(rank, RECALL, method="higher")) + 1
+    if len(i) >= 50:
+        picked = rng.permutation(len(i))[:4_000]
+        pairs.append((x[i[picked]], x[j[picked]]))
+    most = max(int(np.quantile(visits_between(*p, books), RECALL, method="higher")) for p in pairs)
+    return min(most, len(books[0]) * len(books[1]))
 
 
 def _rows(column: pa.Array) -> np.ndarray:
@@ -111,8 +129,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     sample = classes.filter(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) <= int(FITTED / total * (1 << 20))).select("vector").toArrow()
     x = _rows(sample.column(0).combine_chunks()) if len(sample) else _rows(classes.select("vector").limit(FITTED).toArrow().column(0).combine_chunks())
     k, half = int(np.clip(np.sqrt(total / CELL), 1, CODEWORDS)), width // 2
-    books = [k_means(x[:, :half], k), k_means(x[:, half:], k)]
-    shared = context.broadcast((books, needed_visits(x, books, least)))
+    is_fresh = np.arange(len(x)) % 4 == 3
+    fitted, fresh = (x[~is_fresh], x[is_fresh]) if is_fresh.any() else (x, x)
+    books = [k_means(fitted[:, :half], k), k_means(fitted[:, half:], k)]
+    shared = context.broadcast((books, needed_visits(x, fresh, books, least)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The cells that each vector visits; the first is its own."""

@@ -1,6 +1,6 @@
 import numpy as np
 
-from demandcast.llm.vectors import near_vectors
+from demandcast.llm.vectors import k_means, near_vectors, nearest_cells, needed_visits
 
 SCHEMA = "vec_id long, embedding array<float>, component_id int"
 
@@ -29,3 +29,15 @@ def test_recall_against_all_pairs(spark):
 
 def test_no_rows(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_visits_suffice_for_large_tables_without_pairs_in_the_sample():
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    sample, x = unit(rng.normal(size=(6_000, 64))), unit(rng.normal(size=(1_000, 64)))
+    aside = rng.normal(size=x.shape)
+    y = 0.9 * x + np.sqrt(0.19) * unit(aside - (aside * x).sum(1, keepdims=True) * x)
+    fitted, fresh = sample[:4_500], sample[4_500:]
+    books = [k_means(fitted[:, :32], 288), k_means(fitted[:, 32:], 288)]  # as for a million vectors
+    visited = nearest_cells(x, books, needed_visits(sample, fresh, books, 0.9))
+    assert (visited == nearest_cells(y, books, 1)).any(1).mean() > 0.97
