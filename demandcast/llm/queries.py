@@ -11,6 +11,7 @@ from demandcast.llm.decontamination import find_leaks
 from demandcast.llm.language_model import score_texts
 from demandcast.llm.mixing import mix_sources
 from demandcast.llm.near_duplicates import near_duplicates
+from demandcast.llm.phrases import collocations
 from demandcast.llm.quality import learn_quality, score_quality
 from demandcast.llm.substrings import drop_repeats
 from demandcast.llm.token_counts import count_tokens
@@ -91,3 +92,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its links at a cosine of 0.9 or more, and its group."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, from phrases seen 30 times or more."""
+    return collocations(read_table(spark, data_dir, "documents"))
