@@ -15,9 +15,11 @@ from demandcast.llm.phrases import collocations
 from demandcast.llm.quality import learn_quality, score_quality
 from demandcast.llm.substrings import drop_repeats
 from demandcast.llm.token_counts import count_tokens
+from demandcast.llm.top_vectors import top_vectors
 from demandcast.llm.toxicity import score_toxicity
 from demandcast.llm.vectors import near_vectors
 from demandcast.llm.warc import read_records, write_archives
+from demandcast.llm.whitening import whiten
 from demandcast.session import new_output_dir
 from demandcast.sources.tables import read_table
 
@@ -97,3 +99,20 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language, from phrases seen 30 times or more."""
     return collocations(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    return top_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first 32 whitened components, a row for each."""
+    fine = ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v.cast("double")) == float("inf")))
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").filter(fine)
+    whole = F.transform("embedding", lambda v: F.floor(v.cast("double") * 64) + 1_000_000)
+    found = whiten(rows.select("vec_id", whole.alias("x"))).select("*", F.posexplode("whitened").alias("_i", "_whitened"))
+    return found.select(
+        "vec_id", (F.col("_i") + 1).alias("component"), "n", F.col("squares").try_cast("bigint").alias("deviation"),
+        F.col("_whitened").alias("whitened"), F.col("explained")[F.col("_i")].alias("explained"), "identity_error",
+    )
