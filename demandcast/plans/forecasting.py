@@ -10,8 +10,9 @@ from demandcast.functions.demand import round_demand as round_demand_expr
 from demandcast.functions.metrics import metric_columns
 from demandcast.operators import features as feat
 from demandcast.operators import saved_models
+from demandcast.operators.network import load_network
 from demandcast.plans.panel import PANEL_CTES, PRICED_CTE, panel_ctes
-from demandcast.session import materialize, new_output_dir
+from demandcast.session import materialize, new_output_dir, path_exists
 from demandcast.sources.tables import forest_nodes, model_terms, shop_events, weekly_forecasts
 
 
@@ -49,13 +50,13 @@ def forecast_with_bundle(spark: SparkSession, bundle: str, events: DataFrame) ->
 
     The feature steps are repeated on ``events`` with the saved lookup tables
     (unseen products and brands get popularity 0 and id -1, session activity is
-    recounted); a bundle with ``nodes`` is a forest (unrounded forecasts),
-    otherwise a linear model (rounded forecasts).
+    recounted). A bundle with ``configuration`` is a recurrent network, one with
+    ``nodes`` a forest (unrounded forecasts), any other a linear model.
     """
-    from demandcast.session import path_exists
-
     panel = materialize(feat.rolling_sums(feat.weekly_panel(events, read_bundle_lookups(spark, bundle))))
     terms = spark.read.parquet(f"{bundle}/terms")
+    if path_exists(spark, f"{bundle}/configuration"):
+        return saved_models.forecast_network(panel, terms, *load_network(spark, bundle))
     if path_exists(spark, f"{bundle}/nodes"):
         return saved_models.forecast_forest(panel, terms, spark.read.parquet(f"{bundle}/nodes"))
     return saved_models.forecast_linear(panel, terms)
