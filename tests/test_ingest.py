@@ -109,3 +109,19 @@ def test_each_file_names_its_own_fields(spark, tmp_path):
     (tmp_path / "b.csv").write_text("category_id,product_id\n40,3\n")
     got = csv.read_event_lines(spark, str(tmp_path)).select("src_file", "product_id", "category_id", "brand").collect()
     assert sorted(map(tuple, got)) == [("a.csv", "1", "20", "x"), ("b.csv", "3", "40", None)]
+
+
+def test_every_value_comes_back(spark, tmp_path):
+    # made-up values with all that CSV could break, in files whose columns differ
+    odd = [" a ", 'say "hi"', "x,y", "back\\slash\\", "two\nlines", "Ärger", '"', "", None, "\\", 'a\\"b', "r\r\nn"]
+    rows = [(i, f"2020-01-0{1 + i % 9} 00:00:01", brand, 0.1 * i) for i, brand in enumerate(odd)]
+    for name, columns in (("a", ["event_seq", "event_time", "brand", "price"]), ("b", ["price", "extra", "brand", "event_seq"])):
+        part = spark.createDataFrame(rows, "event_seq long, event_time string, brand string, price double").withColumn("extra", F.lit("e"))
+        part = part.withColumn("event_seq", F.col("event_seq") + (100 if name == "b" else 0))
+        part.select(*columns).repartition(3).write.options(header=True, **csv.FORMAT).csv(str(tmp_path / name))
+    got = {r.event_seq: r for r in csv.load_event_log(spark, str(tmp_path)).collect()}
+    assert len(got) == 2 * len(odd)
+    for i, when, brand, price in rows:
+        for r in (got[i], got[100 + i]):
+            assert (r.brand, r.price, r.user_id) == (brand or None, price, None)
+        assert str(got[i].event_time) == when and got[100 + i].event_time is None
