@@ -7,12 +7,13 @@ whether it can still reach the threshold, and a pair is given up once that is so
 that all batches together keep to the chosen miss probability. Pairs that come through are decided on their full sets.
 
 No bucket is expanded into all its pairs. At first its members are compared with one of them. Then
-only members still apart from the bucket's largest component are compared, as arrays in blocks.
+only members still apart from the bucket's largest component are compared, as arrays in blocks. A pair
+of blocks gives no more links than it takes to connect its members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -31,8 +32,8 @@ BANDS, BAND_ROWS = 40, 6
 HASHES = 3 * BANDS * BAND_ROWS
 #: Hashes compared between two looks at the posterior.
 BATCH = 80
-#: Members of a bucket in one block.
-BLOCK = 256
+#: Members of a bucket in one block, and shingles that their sets have together; one larger set can be a block.
+BLOCK, BLOCK_SHINGLES = 256, 1 << 18
 
 _RANDOM = np.random.default_rng(20)
 _TIMES = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -145,6 +146,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, HASHES)
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets, given as sorted distinct values, are at least ``percent`` % similar."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
     """The pairs (a, b) whose sets are at least ``percent`` % similar: first by signature, then exactly."""
     bounds = least_equal(percent / 100, miss)
@@ -157,12 +164,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> Dat
 
     def by_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * both >= percent * (len(x) + len(y) - both):
-                    kept.append(i)
+            kept = [i for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))) if similar(_set(x), _set(y), percent)]
             yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
     def beside(rows: DataFrame, value: str) -> DataFrame:
@@ -174,18 +176,37 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> Dat
     return beside(rest, "shingles").mapInArrow(by_sets, "a bigint, b bigint")
 
 
-def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Likely pairs between different components of a bucket, except those with its ``center``."""
+def connecting(i: np.ndarray, j: np.ndarray, a_in: np.ndarray, b_in: np.ndarray, linked: Callable[[int, int], bool]) -> list[int]:
+    """Indexes of pairs (i, j) that are ``linked`` and join components ``a_in[i]`` and ``b_in[j]`` not yet joined by earlier ones."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while x in above:
+            above[x] = x = above.get(above[x], above[x])
+        return x
+
+    kept = []
+    for k, (p, q) in enumerate(zip(i.tolist(), j.tolist())):
+        x, y = top(int(a_in[p])), top(int(b_in[q]))
+        if x != y and linked(p, q):
+            above[x] = y
+            kept.append(k)
+    return kept
+
+
+def links_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links that connect the components of a bucket which its ``center`` leaves apart."""
     bounds = least_equal(percent / 100, miss)
     rows = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = rows.groupBy("bucket", "component").agg(F.count("*").alias("_n"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "_n").alias("_largest"), F.count("*").alias("_parts"), F.sum("_n").alias("_all"))
-    mixed = materialize(mixed.filter("_parts > 1 and _all > 2").drop("_parts"), "mixed_buckets")
-    rows = rows.filter("node <> center").join(mixed, "bucket").join(sets.select("node", "signature"), "node")
-    rows = rows.withColumn("_block", F.pmod(F.xxhash64("node"), F.ceil(F.col("_all") / BLOCK)))
+    sizes = rows.groupBy("bucket", "component").agg(F.count("*").alias("_n"), F.sum("n_shingles").alias("_shingles"))
+    parts = F.ceil(F.greatest(F.sum("_n") / BLOCK, F.sum("_shingles") / BLOCK_SHINGLES)).alias("_blocks")
+    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "_n").alias("_largest"), F.count("*").alias("_parts"), F.sum("_n").alias("_all"), parts)
+    mixed = materialize(mixed.filter("_parts > 1 and _all > 2").select("bucket", "_largest", "_blocks"), "mixed_buckets")
+    rows = rows.filter("node <> center").join(mixed, "bucket").join(sets, "node")
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64("node"), F.col("_blocks")))
 
     def blocks(some: DataFrame, side: str) -> DataFrame:
-        lists = [F.collect_list(F.struct("node", "component", "n_shingles", "signature")).alias(side)]
+        lists = [F.collect_list(F.struct("node", "component", "n_shingles", "signature", "shingles")).alias(side)]
         return some.groupBy("bucket", "_block").agg(*lists).drop("_block")
 
     both = blocks(rows.filter("component <> _largest"), "x").join(blocks(rows, "y"), "bucket")
@@ -193,21 +214,28 @@ def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bucket, x, y in zip(*(batch.column(c) for c in ("bucket", "x", "y"))):
-                (a, a_in, a_n, a_sig), (b, b_in, b_n, b_sig) = (_columns(side.values) for side in (x, y))
+                (a, a_in, a_n, a_sig, a_set), (b, b_in, b_n, b_sig, b_set) = (_columns(side.values) for side in (x, y))
                 i, j = np.nonzero((a_in[:, None] != b_in) & (100 * np.minimum(a_n[:, None], b_n) >= percent * np.maximum(a_n[:, None], b_n)))
                 kept = likely(a_sig, b_sig, i, j, bounds)
                 i, j = i[kept], j[kept]
-                # a pair is given by the first bucket that it shares
-                shared = band_keys(a_sig)[i] == band_keys(b_sig)[j]
-                first = band_keys(a_sig)[i, shared.argmax(1)].view(np.int64) == bucket.as_py() if len(i) else np.empty(0, bool)
-                a, b = a[i[first]], b[j[first]]
-                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                if not len(i):
+                    continue
+                # a pair is decided in the first bucket that it shares
+                a_keys, b_keys = band_keys(a_sig), band_keys(b_sig)
+                first = a_keys[i, (a_keys[i] == b_keys[j]).argmax(1)].view(np.int64) == bucket.as_py()
+                i, j = i[first], j[first]
+                kept = connecting(i, j, a_in, b_in, lambda p, q: similar(_set(a_set[p]), _set(b_set[q]), percent))
+                yield pa.record_batch([pa.array(a[i[kept]]), pa.array(b[j[kept]])], ["a", "b"])
+
+    return both.mapInArrow(compare, "a bigint, b bigint")
+
 
-    return both.mapInArrow(compare, "a bigint, b bigint").distinct()
+def _set(value: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.uint64)
 
 
-def _columns(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
-    return (*(rows.field(k).to_numpy() for k in range(3)), _matrix(rows.field(3)))
+def _columns(rows: pa.StructArray) -> tuple[np.ndarray | pa.Array, ...]:
+    return (*(rows.field(k).to_numpy() for k in range(3)), _matrix(rows.field(3)), rows.field(4))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, miss: float = 0.0001) -> DataFrame:
@@ -238,7 +266,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, miss: float
     stars = members.filter((F.col("node") != F.col("center")) & close).select(F.col("center").alias("a"), F.col("node").alias("b"))
     links = materialize(confirm(stars.distinct(), sets, percent, miss), "star_links")
     joined = components(links)
-    more = materialize(confirm(pairs_apart(members, joined, sets, percent, miss), sets, percent, miss), "more_links")
+    more = materialize(links_apart(members, joined, sets, percent, miss), "more_links")
     if not more.isEmpty():
         joined = components(links.unionByName(more))
 

@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 
+from demandcast.llm import near_duplicates as module
 from demandcast.llm.components import components
-from demandcast.llm.near_duplicates import HASHES, least_equal, likely, near_duplicates
+from demandcast.llm.near_duplicates import HASHES, connecting, least_equal, likely, near_duplicates
 
 SCHEMA = "component_id string, doc_id long, text string, node int"
 
@@ -43,6 +44,32 @@ def test_equals_comparing_all_pairs(spark):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in got)
 
 
+def test_copies_around_the_threshold_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 16)
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for k in rng.sample(range(200), rng.choice((4, 5))):  # most pairs are 60 to 75 % similar
+            copy[k] = f"x{i}-{k}"
+        rows.append((i, " ".join(copy)))
+    rows.append((150, " ".join(f"v{k}" for k in range(60_000))))
+    rows.append((151, " ".join(f"v{k}" for k in range(2_000, 60_000))))
+    got = near_duplicates(spark.createDataFrame([("x", i, t, 0) for i, t in rows], SCHEMA)).collect()
+    want = by_hand(rows)
+    assert 2 < len({x for *_, x in want}) < 150
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
+
+
+def test_pairs_that_connect_nothing_new_are_not_compared():
+    i, j = (k.ravel() for k in np.indices((100, 100)))
+    asked = []
+    kept = connecting(i, j, np.arange(100), np.arange(100), lambda p, q: asked.append((p, q)) or p // 50 == q // 50)
+    assert len(kept) == 98 and {(int(i[k]) // 50, int(j[k]) // 50) for k in kept} == {(0, 0), (1, 1)}
+    assert not [(p, q) for p, q in asked if p >= 1 and p // 50 == q // 50 == 0]
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
