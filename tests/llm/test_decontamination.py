@@ -18,6 +18,21 @@ def test_finds_questions_with_other_values(spark):
     assert found[1, 7].words >= 25
 
 
+def test_lists_of_other_numbers_or_names_are_no_leaks(spark):
+    numbers = "Sort these: 17 4 98 23 51 6 77 12 39 80 45 61 33"
+    names = "Seated were Ann Bob Carl Dora Emil Fred Gina Hans Ida Jon Kim and Lea"
+    texts = {
+        1: "The figures of the year are 5 9 12 44 71 3 15 62 90 31 27 8 50 66 and no more.",
+        2: "In the room were Max Nora Olga Paul Quin Rosa Sven Tina Udo Vera Will and Xena",
+        3: f"A puzzle. {numbers} Done.",
+        4: f"Last night {names} at one table",
+        5: "1 2 3 4 5 6 7 8 " * 3_000,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, numbers), (2, names)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, items).collect()) == [(3, 1, 0), (4, 2, 0)]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
