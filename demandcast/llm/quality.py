@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from math import log
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -88,7 +89,8 @@ class RuleEnsemble:
 def fit_rules(rows: DataFrame) -> RuleEnsemble:
     """Fit to ``rows``: STATISTICS and ``label`` 0 or 1.
 
-    With one label only, or no rows, the ensemble has no rules and scores that label's share.
+    With one label only, or no rows, the ensemble has no rules and scores near 1, 0 or one half. Where no
+    statistic tells the labels apart, it has none either and scores the share of good texts.
     """
     counts = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     total, good = sum(counts.values()), counts.get(1, 0)
@@ -97,6 +99,8 @@ def fit_rules(rows: DataFrame) -> RuleEnsemble:
     rows = rows.withColumn("features", array_to_vector(F.array(*STATISTICS)))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="sqrt").fit(rows)
     rules = path_rules(forest.toDebugString)
+    if not rules:
+        return RuleEnsemble(log(good / (total - good)), [])
     held = rows.select("label", array_to_vector(F.array(*(r.column() for r in rules))).alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=60).fit(held)
     weighed = [Rule(r.tests, float(w)) for r, w in zip(rules, lasso.coefficients) if w]

@@ -113,7 +113,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFra
     labelled = rows.sparkSession.createDataFrame(labelled, "votes array<int>, posterior double")
 
     features = array_to_vector(F.transform("counts", lambda n: F.log1p(n.cast("double"))))
-    some = rows.filter(F.rand(5) < FITTED / max(1, rows.count()))
+    share = min(1.0, FITTED / max(1, rows.count()))
+    some = rows.filter(F.pmod(F.xxhash64("doc_id", "counts"), F.lit(1 << 20)) < int(share * (1 << 20)))
     some = some.withColumn("votes", F.transform("counts", lambda n: (n > 0).cast("int"))).join(F.broadcast(labelled), "votes")
     some = some.groupBy("counts", "posterior").agg(F.count("*").alias("n")).withColumn("features", features)
     both = [some.select("features", F.lit(float(y)).alias("label"), (F.col("n") * p).alias("weight")) for y, p in ((1, F.col("posterior")), (0, 1 - F.col("posterior")))]
