@@ -48,7 +48,7 @@ class LabelModel:
 
     def __init__(self, patterns: np.ndarray, times: np.ndarray, rounds: int = 50) -> None:
         """``patterns`` has distinct votes by row, ``times`` how many texts have them."""
-        patterns = self._with_silence(patterns)
+        unvoted, patterns = ~patterns.astype(bool).any(1), self._with_silence(patterns)
         yes = np.where(patterns[:, -1], 0.02, 0.95)  # to start: lexicons are mostly right
         for _ in range(rounds):
             total = np.array([(times * (1 - yes)).sum(), (times * yes).sum()]) + 1
@@ -57,6 +57,8 @@ class LabelModel:
             self.rate = (hits + [[0.05], [0.5]]) / (total[:, None] + 1)
             self.weight = 1 / (1 + self._repeats(patterns, times, yes))
             yes = self._posterior(patterns)
+            # without this bound, texts that no voter marks grow likelier by each round where toxic ones are many
+            yes[unvoted] = np.minimum(yes[unvoted], 0.02)
 
     def _repeats(self, patterns: np.ndarray, times: np.ndarray, yes: np.ndarray) -> np.ndarray:
         """For each voter, the sum of its correlations with others among texts of equal label."""
