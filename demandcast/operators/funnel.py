@@ -6,17 +6,17 @@ sessions.
 
 The previous event of a journey is a lag over that order. A plain window
 partitioned by (user_id, product_id) would put a hot journey (a crawler on a
-best-selling product) into one task. ``previous_in_journey`` therefore counts
-rows per journey first (a map-side combined aggregation) and splits the log:
-
-* journeys within the row budget take the plain window: one shuffle;
-* hot journeys, at most total rows / budget of them, go through
-  ``chunked_previous``: range partitioning on the full order (user, product,
-  time, seq), whose sampled bounds give every chunk about the same number of
-  rows whatever the skew. The lag runs per (chunk, journey), and the one
-  journey that continues across each chunk boundary takes its predecessor
-  from the previous chunk's last row; that boundary table has one row per
-  chunk, so broadcasting it is bounded by the partition count.
+best-selling product) into one task. ``previous_in_journey`` therefore looks
+for hot journeys first, with frequency summaries that are merged instead of
+shuffling every journey, and splits the log:
+
+* ordinary journeys take the plain window: one shuffle;
+* hot journeys go through ``chunked_previous``: range partitioning on the full
+  order (user, product, time, seq), whose sampled bounds give every chunk about
+  the same number of rows whatever the skew. The lag runs per (chunk, journey),
+  and the one journey that continues across each chunk boundary takes its
+  predecessor from the previous chunk's last row; that boundary table has one
+  row per chunk, so broadcasting it is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -38,8 +38,27 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 # Rows of one journey that a single task may window; larger journeys are split.
 HOT_JOURNEY_ROWS = 5_000_000
 
-# Most hot journeys whose keys are broadcast; beyond it every journey takes the split path.
-MAX_HOT_JOURNEYS = 1_000_000
+# Journeys that a frequency summary tracks. It finds every journey with more than 0.003% of all
+# events; a smaller one is no larger than the share of an ordinary task.
+TRACKED_JOURNEYS = 100_000
+
+# First merges of the tasks' summaries, so that one task merges at most this many.
+SUMMARY_GROUPS = 256
+
+
+def hot_journeys(events: DataFrame, keys: tuple[str, ...] = JOURNEY_KEYS, hot_rows: int = HOT_JOURNEY_ROWS) -> list[int]:
+    """Key hashes of journeys with more than ``hot_rows`` events, at most TRACKED_JOURNEYS of them.
+
+    Reads only the key columns and moves one summary of bounded size per task. Counts are
+    estimates that are never too low for the journeys found. Callers only choose a plan by
+    them, so neither an estimate nor a shared hash changes a result.
+    """
+    hashed = events.select(F.xxhash64(*keys).alias("_journey"), F.pmod(F.spark_partition_id(), F.lit(SUMMARY_GROUPS)).alias("_group"))
+    parts = hashed.groupBy("_group").agg(F.expr(f"approx_top_k_accumulate(_journey, {TRACKED_JOURNEYS})").alias("_summary"))
+    # one group, but none without events: an empty set of summaries can't be merged
+    merged = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(_summary, {TRACKED_JOURNEYS})").alias("_summary"))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_summary, {TRACKED_JOURNEYS})")).alias("_top"))
+    return [r[0] for r in top.where(F.col("_top.count") > hot_rows).select("_top.item").collect()]
 
 
 def previous_in_journey(
@@ -53,19 +72,14 @@ def previous_in_journey(
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous event in the same journey, null for the first."""
     cols = [*events.columns, out]
-    sizes = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = materialize(sizes.where(F.col("_rows") > hot_rows).select(*keys))
-    n_hot = hot.count()
-    if n_hot == 0:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return events.withColumn(out, F.lag(value).over(w)).select(*cols)
-    if n_hot > MAX_HOT_JOURNEYS:
-        return chunked_previous(events, value, out, keys, order, partitions).select(*cols)
-    marked = F.broadcast(hot)
-    plain = events.join(marked, list(keys), "left_anti")
     w = Window.partitionBy(*keys).orderBy(*order)
-    plain = plain.withColumn(out, F.lag(value).over(w))
-    split = chunked_previous(events.join(marked, list(keys), "left_semi"), value, out, keys, order, partitions)
+    hot = hot_journeys(events, keys, hot_rows)
+    if not hot:
+        return events.withColumn(out, F.lag(value).over(w)).select(*cols)
+    marked = F.broadcast(events.sparkSession.createDataFrame([(h,) for h in hot], "_hot bigint"))
+    is_hot = F.xxhash64(*[events[k] for k in keys]) == marked["_hot"]
+    plain = events.join(marked, is_hot, "left_anti").withColumn(out, F.lag(value).over(w))
+    split = chunked_previous(events.join(marked, is_hot, "left_semi"), value, out, keys, order, partitions)
     return plain.select(*cols).unionByName(split.select(*cols))
 
 
@@ -90,16 +104,19 @@ def chunked_previous(
         F.max(F.struct(*keys, *order, F.col(value).alias("_v"))).alias("_tail"),
     )
     prev_tail = F.lag("_tail").over(Window.orderBy("_chunk"))
-    same = F.lit(True)
-    for k in keys:
-        same = same & (F.col("_head")[k] == F.col("_prev_tail")[k])
+
+    def journey(row: str) -> Column:
+        return F.struct(*[F.col(row)[k].alias(k) for k in keys])
+
+    # null keys form journeys too, so keys are compared null-safe
     carry = (
         bounds.withColumn("_prev_tail", prev_tail)
-        .where(F.col("_prev_tail").isNotNull() & same)
-        .select("_chunk", *[F.col("_head")[k].alias(k) for k in keys], F.col("_prev_tail")["_v"].alias("_carry"))
+        .where(F.col("_prev_tail").isNotNull() & journey("_head").eqNullSafe(journey("_prev_tail")))
+        .select("_chunk", journey("_head").alias("_continued"), F.col("_prev_tail")["_v"].alias("_carry"))
     )
-    joined = local.join(F.broadcast(carry), on=["_chunk", *keys], how="left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    joined = local.join(F.broadcast(carry), "_chunk", "left")
+    continues = F.struct(*keys).eqNullSafe(F.col("_continued"))
+    prev = F.when(~F.col("_first"), F.col("_prev")).when(continues, F.col("_carry"))
     return joined.withColumn(out, prev).select(*events.columns, out)
 
 

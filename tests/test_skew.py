@@ -39,6 +39,26 @@ def test_hot_journeys_take_the_split_path(spark):
     assert labelled.exceptAll(plain).count() == 0 and plain.exceptAll(labelled).count() == 0
 
 
+def test_hot_journey_without_a_user(spark):
+    # Made-up events: most lack a user, and together form one journey over every chunk.
+    ev = spark.range(3000).selectExpr(
+        "id as event_seq", "timestamp_ntz'2020-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) as event_time",
+        "case when id % 3 = 0 then 'view' else 'cart' end as event_type",
+        "case when id % 5 = 0 then id end as user_id", "cast(1 as bigint) as product_id",
+    )
+    assert len(funnel.hot_journeys(ev, hot_rows=100)) == 1
+    labelled = funnel.label_transitions(ev, partitions=8, hot_rows=100)
+    plain = funnel.label_transitions(ev, partitions=8)
+    assert labelled.exceptAll(plain).count() == 0 and plain.exceptAll(labelled).count() == 0
+
+
+def test_ordinary_journeys_are_shuffled_once(spark):
+    ev = spark.range(100).selectExpr("id as event_seq", "id as event_time", "'view' as event_type", "id % 7 as user_id", "id % 3 as product_id")
+    counts = funnel.transition_counts(funnel.label_transitions(ev))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_dense_index_matches_row_number(spark):
     keys = spark.range(5000).selectExpr("id % 997 as product_id", "concat('b', cast(id % 13 as string)) as brand")
     got = features.dense_index(keys, ["product_id", "brand"], "ix", partitions=7)
