@@ -8,8 +8,12 @@ processed, and returns the table its outputs add up to.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from demandcast.config import EVENT_TYPES, PANEL_KEYS
@@ -25,8 +29,33 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# State is kept on the executors' disks and in the checkpoint folder, so memory does not bound it.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time of a block; those of the session return after it."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    # a query takes its settings when it starts; a checkpoint made with another store keeps that one
+    with _settings(spark, STATE_STORE):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -41,10 +70,12 @@ def ingest_stream(lines: DataFrame, out: str, checkpoint: str) -> tuple[str, str
     validated = ingest.validate_lines(lines)
     typed_path, quarantine_path = f"{out}/typed", f"{out}/quarantine"
     _run(
+        lines.sparkSession,
         ingest.typed_events(validated).writeStream.format("parquet").option("path", typed_path),
         f"{checkpoint}/typed",
     )
     _run(
+        lines.sparkSession,
         ingest.quarantine(validated).writeStream.format("parquet").option("path", quarantine_path),
         f"{checkpoint}/quarantine",
     )
@@ -60,7 +91,7 @@ def weekly_counts_stream(events: DataFrame, out: str, checkpoint: str) -> DataFr
     spark = events.sparkSession
     counts = feat.weekly_counts(events)
     log = BatchLog(spark, out)
-    _run(counts.writeStream.outputMode("update").foreachBatch(log), checkpoint)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(log), checkpoint)
     return latest_per_key(log.read(), list(PANEL_KEYS), list(EVENT_TYPES))
 
 
@@ -70,7 +101,7 @@ def daily_users_stream(events: DataFrame, out: str, checkpoint: str) -> DataFram
     pairs = events.where(F.col("user_id").isNotNull()).select(event_date("event_time").alias("date"), "user_id")
     counts = pairs.dropDuplicates(["date", "user_id"]).groupBy("date").agg(F.count(F.lit(1)).alias("distinct_users"))
     log = BatchLog(spark, out)
-    _run(counts.writeStream.outputMode("update").foreachBatch(log), checkpoint)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(log), checkpoint)
     return latest_per_key(log.read(), ["date"], ["distinct_users"])
 
 
@@ -117,5 +148,5 @@ class JourneyRecount:
 def transition_counts_stream(events: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Per-user, per-product funnel transition counts, correct whatever the arrival order."""
     step = JourneyRecount(events.sparkSession, out)
-    _run(events.select(*JOURNEY_COLUMNS).writeStream.foreachBatch(step), checkpoint)
+    _run(events.sparkSession, events.select(*JOURNEY_COLUMNS).writeStream.foreachBatch(step), checkpoint)
     return step.result()

@@ -46,6 +46,7 @@ def test_stream_transition_counts_relabel_late_events(spark):
 
 
 def test_stream_daily_users(spark):
+    # the second of two runs starts from the first one's stored state
     events = _late_events(spark)
     _same(_run_twice(spark, events, jobs.daily_users_stream), activity.daily_active_users(events))
 
@@ -55,3 +56,14 @@ def test_stream_weekly_counts(spark):
     got = _run_twice(spark, events, jobs.weekly_counts_stream)
     _same(got, features.weekly_counts(events))
     assert got.where(F.col("price").isNull() | (F.col("price") == 0)).count() == 0
+
+
+def test_state_is_kept_on_disk(spark):
+    events = _late_events(spark)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _land(events, f"{work}/landing", 0)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    jobs.daily_users_stream(jobs.file_stream(spark, f"{work}/landing/*", events.schema), f"{work}/out", f"{work}/ckpt")
+    with open(f"{work}/ckpt/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
