@@ -1,10 +1,12 @@
 """Near-duplicate vectors by an inverted multi-index.
 
 Two codebooks, one for each half of the vectors, span a grid of cells. Every vector lies in one cell
-and searches those nearest to it, in the order of its distance to both codewords. How many it
-visits is settled on a sample: enough for the wanted recall of its pairs found by brute force, and of
+and searches those nearest to it, in the order of its distance to both codewords. Neighbouring cells
+form a region of about one block of vectors; a vector is sent once to each region that it comes to,
+and compared with all that lie there, as blocks of matrices.
+A pair is found if either of the two comes to the other's region. How many cells a vector visits is
+settled on a sample: enough for the wanted recall of its pairs found by brute force, and of
 neighbours made for its vectors that are just close enough to link.
-Vectors in a visited cell are compared exactly, as blocks of matrices.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from demandcast.llm.components import components
 from demandcast.session import materialize
@@ -24,7 +27,7 @@ FITTED = 6_000
 RECALL = 0.99
 #: Codewords of a half at most, and vectors that a cell should hold.
 CODEWORDS, CELL = 1_024, 12
-#: Vectors in a block.
+#: Vectors in a block, and about as many in a region.
 BLOCK = 1_024
 
 
@@ -62,19 +65,20 @@ def nearest_cells(x: np.ndarray, books: list[np.ndarray], n: int) -> np.ndarray:
     return np.take_along_axis(cells, np.take_along_axis(first, order, 1), 1)
 
 
-def visits_between(x: np.ndarray, y: np.ndarray, books: list[np.ndarray]) -> np.ndarray:
-    """How many cells each vector of ``x`` visits until it comes to that of its partner in ``y``."""
+def visits_between(x: np.ndarray, y: np.ndarray, books: list[np.ndarray], width: int = 1) -> np.ndarray:
+    """How many cells each vector of ``x`` visits until it comes to the region of its partner in ``y``."""
     half, out = x.shape[1] // 2, np.empty(len(x), np.int64)
     (a, own_a), (b, own_b) = (
         (_distances(x[:, part], book), _distances(y[:, part], book).argmin(1)) for part, book in zip((slice(half), slice(half, None)), books)
     )
+    nearest = np.minimum.reduceat(b, np.arange(0, b.shape[1], width), axis=1)
     for i in range(len(x)):
-        out[i] = np.searchsorted(np.sort(b[i]), a[i, own_a[i]] + b[i, own_b[i]] - a[i]).sum()
+        out[i] = np.searchsorted(np.sort(b[i]), a[i, own_a[i]] + nearest[i, own_b[i] // width] - a[i]).sum()
     return out + 1
 
 
-def needed_visits(x: np.ndarray, fresh: np.ndarray, books: list[np.ndarray], least: float) -> int:
-    """Visits after which RECALL of linked pairs are found, both of the sample's own, if it has enough,
+def needed_visits(x: np.ndarray, fresh: np.ndarray, books: list[np.ndarray], least: float, width: int = 1) -> int:
+    """Visits of both vectors after which RECALL of linked pairs are found, both of the sample's own, if it has enough,
     and of ``fresh`` vectors, which the codebooks weren't fitted to, with neighbours made at a cosine of ``least``."""
     rng = np.random.default_rng(4)
     aside = rng.normal(size=fresh.shape)
@@ -85,12 +89,47 @@ def needed_visits(x: np.ndarray, fresh: np.ndarray, books: list[np.ndarray], lea
     if len(i) >= 50:
         picked = rng.permutation(len(i))[:4_000]
         pairs.append((x[i[picked]], x[j[picked]]))
-    most = max(int(np.quantile(visits_between(*p, books), RECALL, method="higher")) for p in pairs)
+    needed = [np.minimum(visits_between(x, y, books, width), visits_between(y, x, books, width)) for x, y in pairs]
+    most = max(int(np.quantile(n, RECALL, method="higher")) for n in needed)
     return min(most, len(books[0]) * len(books[1]))
 
 
-def _rows(column: pa.Array) -> np.ndarray:
-    return np.stack([np.frombuffer(v.as_buffer(), np.float64) for v in column]) if len(column) else np.empty((0, 0))
+def regions_of(cells: np.ndarray, k: int, width: int) -> np.ndarray:
+    """Numbers of the regions of cells: up to ``width`` neighbours of the second codebook for one codeword of the first."""
+    return cells // k * -(-k // width) + cells % k // width
+
+
+def _rows(column: pa.Array, kind: type) -> np.ndarray:
+    """Unit vectors, in double precision, from the bytes of vectors."""
+    if not len(column):
+        return np.empty((0, 0))
+    x = np.stack([np.frombuffer(v.as_buffer(), kind) for v in column]).astype(np.float64)
+    x /= np.abs(x).max(1, keepdims=True)  # so that squares neither vanish nor overflow
+    return x / np.sqrt((x**2).sum(1, keepdims=True))
+
+
+def linked_pairs(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+    """Which unit vectors have a cosine of ``least`` or more, in double precision.
+
+    Single precision decides all pairs but those within its error of ``least``.
+    """
+    cosine = x.astype(np.float32) @ y.astype(np.float32).T
+    linked = cosine >= least
+    close = np.flatnonzero((np.abs(cosine - np.float32(least)) <= 1e-7 * (x.shape[1] + 8)).any(1))
+    linked[close] = x[close] @ y.T >= least
+    return linked
+
+
+def _visits_back(own: np.ndarray, visited: pa.ListArray) -> np.ndarray:
+    """Whether each vector's ``own`` region (rows) is among those that another one visits (columns)."""
+    homes, home = np.unique(own, return_inverse=True)
+    visitor = np.repeat(np.arange(len(visited)), np.diff(visited.offsets.to_numpy()))
+    regions = visited.flatten().to_numpy()
+    at = np.minimum(np.searchsorted(homes, regions), len(homes) - 1)
+    known = homes[at] == regions
+    back = np.zeros((len(homes), len(visited)), bool)
+    back[at[known], visitor[known]] = True
+    return back[home]
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -113,68 +152,89 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     rows = rows.select("vec_id", "embedding", node.alias("node"))
     classes = rows.filter("node is not null").groupBy("node").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
 
-    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = np.float32 if vectors.schema["embedding"].dataType.elementType == FloatType() else np.float64
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column(3).flatten().to_numpy().astype(np.float64).reshape(-1, width)
-            x = x / np.abs(x).max(1, keepdims=True)  # so that squares neither vanish nor overflow
-            x /= np.sqrt((x**2).sum(1, keepdims=True))
+            x = batch.column(3).flatten().to_numpy().astype(kind).reshape(-1, width)
             yield pa.record_batch([*batch.columns[:3], pa.array([v.tobytes() for v in x], pa.binary())], ["node", "first_id", "copies", "vector"])
 
-    classes = materialize(classes.mapInArrow(scale, "node bigint, first_id bigint, copies bigint, vector binary"), "vector_classes")
+    classes = materialize(classes.mapInArrow(pack, "node bigint, first_id bigint, copies bigint, vector binary"), "vector_classes")
     total = classes.count()
     if not total:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     # neighbours in the sample share cells as all vectors do, so codebooks follow the whole table's size
     sample = classes.filter(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) <= int(FITTED / total * (1 << 20))).select("vector").toArrow()
-    x = _rows(sample.column(0).combine_chunks()) if len(sample) else _rows(classes.select("vector").limit(FITTED).toArrow().column(0).combine_chunks())
+    sample = sample if len(sample) else classes.select("vector").limit(FITTED).toArrow()
+    x = _rows(sample.column(0).combine_chunks(), kind)
     k, half = int(np.clip(np.sqrt(total / CELL), 1, CODEWORDS)), width // 2
     is_fresh = np.arange(len(x)) % 4 == 3
     fitted, fresh = (x[~is_fresh], x[is_fresh]) if is_fresh.any() else (x, x)
     books = [k_means(fitted[:, :half], k), k_means(fitted[:, half:], k)]
-    shared = context.broadcast((books, needed_visits(x, fresh, books, least)))
+    # codewords in the order of their main direction, so that those of a region are near each other
+    books[1] = books[1][np.argsort(np.linalg.svd(books[1] - books[1].mean(0), full_matrices=False)[0][:, 0])]
+    span = int(np.clip(BLOCK * k * k / total, 1, k))
+    shared = context.broadcast((books, needed_visits(x, fresh, books, least, span)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The cells that each vector visits; the first is its own."""
+        """Each vector's own region, and all that it comes to."""
         books, visits = shared.value
         for batch in batches:
             for i in range(0, len(batch), 1 << 10):
                 part = batch.slice(i, 1 << 10)
-                cells = nearest_cells(_rows(part.column(1)), books, visits)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]), pa.array(cells.ravel()))
-                yield pa.record_batch([part.column(0), lists], ["node", "cells"])
-
-    visits = materialize(classes.select("node", "vector").mapInArrow(search, "node bigint, cells array<bigint>"), "visited_cells")
-    visits = visits.select("node", F.posexplode("cells").alias("_rank", "cell"))
-    sizes = materialize(visits.groupBy("cell").agg(F.count("*").alias("_all"), F.count_if(F.col("_rank") == 0).alias("_own")), "cell_sizes").filter("_own > 0")
-
-    def blocks(some: DataFrame, size: str, side: str) -> DataFrame:
-        """Rows of up to about BLOCK vectors of one cell."""
-        some = some.join(sizes, "cell").join(classes.select("node", "copies", "vector"), "node")
+                regions = regions_of(nearest_cells(_rows(part.column(2), kind), books, visits), len(books[1]), span)
+                own, regions = regions[:, 0].copy(), np.sort(regions, 1)
+                new = np.ones(regions.shape, bool)
+                new[:, 1:] = regions[:, 1:] != regions[:, :-1]
+                ends = np.concatenate([[0], np.cumsum(new.sum(1))]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(regions[new].astype(np.int32)))
+                yield pa.record_batch([*part.columns, pa.array(own.astype(np.int32)), lists], ["node", "copies", "vector", "own", "regions"])
+
+    placed = classes.select("node", "copies", "vector").mapInArrow(search, "node bigint, copies bigint, vector binary, own int, regions array<int>")
+    placed = materialize(placed, "placed_vectors")
+    visits = placed.select("node", "copies", "vector", "own", F.explode("regions").alias("region"))
+    sizes = visits.groupBy("region").agg(F.count("*").alias("_all"), F.count_if(F.col("own") == F.col("region")).alias("_own"))
+    # at most CODEWORDS**2 rows of three numbers
+    sizes = F.broadcast(materialize(sizes.filter("_own > 0"), "region_sizes"))
+
+    def blocks(some: DataFrame, size: str, side: str, *columns: str) -> DataFrame:
+        """Rows of up to about BLOCK vectors of one region."""
         block = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK))
-        return some.groupBy("cell", block.alias("_block")).agg(F.collect_list(F.struct("node", "copies", "vector")).alias(side)).drop("_block")
+        packed = F.collect_list(F.struct("node", "copies", "vector", *columns)).alias(side)
+        return some.join(sizes, "region").groupBy("region", block.alias("_block")).agg(packed).drop("_block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Numbers of links, and for each linked vector another one that its links in the blocks reach."""
         for batch in batches:
             for a, b in zip(batch.column("a"), batch.column("b")):
-                (i, _, x), (j, copies, y) = ((s.field(0).to_numpy(), s.field(1).to_numpy(), _rows(s.field(2))) for s in (a.values, b.values))
-                linked = (x @ y.T >= least) & (i[:, None] != j)
-                from_a, from_b = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+                (i, copies_i, x), (j, copies_j, y) = (
+                    (s.field(0).to_numpy(), s.field(1).to_numpy(), _rows(s.field(2), kind)) for s in (a.values, b.values)
+                )
+                linked = linked_pairs(x, y, least) & (i[:, None] != j)
+                from_a = np.flatnonzero(linked.any(1))
+                if not len(from_a):
+                    continue
+                # a pair that finds each other from both sides counts where the smaller node is the visitor
+                twice = _visits_back(a.values.field(3).to_numpy()[from_a], b.values.field(3)) & (i[from_a, None] > j)
+                linked = linked[from_a] & ~twice
+                from_b, some = np.flatnonzero(linked.any(0)), linked.any(1)
+                from_a, linked = from_a[some], linked[np.ix_(some, from_b)]
                 if not len(from_a):
                     continue
-                counts = linked[from_a] @ copies
-                linked, i, j = linked[np.ix_(from_a, from_b)], i[from_a], j[from_b]
+                links = np.concatenate([linked @ copies_j[from_b], copies_i[from_a] @ linked])
+                i, j = i[from_a], j[from_b]
                 label, other, last = i.copy(), j.copy(), None
                 most = np.iinfo(np.int64).max
                 while last is None or (label != last).any():
                     last = label
                     other = np.minimum(other, np.where(linked, label[:, None], most).min(0))
                     label = np.minimum(label, np.where(linked, other, most).min(1))
-                columns = [np.concatenate([i, j]), np.concatenate([label, other]), np.concatenate([counts, np.zeros(len(j), np.int64)])]
+                columns = [np.concatenate([i, j]), np.concatenate([label, other]), links]
                 yield pa.record_batch([pa.array(c) for c in columns], ["a", "b", "links"])
 
-    pairs = blocks(visits, "_all", "a").join(blocks(visits.filter("_rank = 0"), "_own", "b"), "cell").select("a", "b")
+    own = placed.select("node", "copies", "vector", "regions", F.col("own").alias("region"))
+    pairs = blocks(visits, "_all", "a", "own").join(blocks(own, "_own", "b", "regions"), "region").select("a", "b")
     found = materialize(pairs.mapInArrow(compare, "a bigint, b bigint, links bigint"), "vector_links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     ids = classes.select("node", "first_id", "copies").join(components(found.select("a", "b")), "node", "left")

@@ -1,6 +1,6 @@
 import numpy as np
 
-from demandcast.llm.vectors import k_means, near_vectors, nearest_cells, needed_visits
+from demandcast.llm.vectors import k_means, linked_pairs, near_vectors, nearest_cells, needed_visits, regions_of
 
 SCHEMA = "vec_id long, embedding array<float>, component_id int"
 
@@ -39,5 +39,19 @@ def test_visits_suffice_for_large_tables_without_pairs_in_the_sample():
     y = 0.9 * x + np.sqrt(0.19) * unit(aside - (aside * x).sum(1, keepdims=True) * x)
     fitted, fresh = sample[:4_500], sample[4_500:]
     books = [k_means(fitted[:, :32], 288), k_means(fitted[:, 32:], 288)]  # as for a million vectors
-    visited = nearest_cells(x, books, needed_visits(sample, fresh, books, 0.9))
-    assert (visited == nearest_cells(y, books, 1)).any(1).mean() > 0.97
+    for width in (1, 40):
+        visits = needed_visits(sample, fresh, books, 0.9, width)
+        (own_x, from_x), (own_y, from_y) = (
+            [regions_of(nearest_cells(v, books, n), 288, width) for n in (1, visits)] for v in (x, y)
+        )
+        assert ((from_x == own_y).any(1) | (from_y == own_x).any(1)).mean() > 0.97
+
+
+def test_cosines_at_the_limit_are_decided_in_double_precision():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(50, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    exact = x @ x.T
+    # double precision itself depends on the order of additions in the last digits
+    for least in exact[np.triu_indices(50, 1)][:200] + np.tile([1e-14, -1e-14], 100):
+        assert (linked_pairs(x, x, least) == (exact >= least)).all()
