@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -28,10 +29,10 @@ def _run_twice(spark, events, job):
     ordered = events.orderBy("event_seq").collect()
     first, rest = ordered[:8], ordered[8:]
     _land(spark.createDataFrame(first, events.schema), landing, 0)
-    job(jobs.file_stream(spark, f"{landing}/*", events.schema), f"{work}/out", f"{work}/ckpt")
+    job(jobs.file_stream(spark, f"{landing}/*", events.schema, files_per_batch=1), f"{work}/out", f"{work}/ckpt")
     _land(spark.createDataFrame(rest[:4], events.schema), landing, 1)
     _land(spark.createDataFrame(rest[4:], events.schema), landing, 2)
-    return job(jobs.file_stream(spark, f"{landing}/*", events.schema), f"{work}/out", f"{work}/ckpt")
+    return job(jobs.file_stream(spark, f"{landing}/*", events.schema, files_per_batch=1), f"{work}/out", f"{work}/ckpt")
 
 
 def _same(a, b):
@@ -67,3 +68,16 @@ def test_state_is_kept_on_disk(spark):
     with open(f"{work}/ckpt/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def _batches_of_small_files(spark, job):
+    events = _late_events(spark)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    for k in range(3):
+        _land(events.where(F.col("event_seq") % 3 == k), f"{work}/landing", k)
+    job(jobs.file_stream(spark, f"{work}/landing/*", events.schema), f"{work}/out", f"{work}/ckpt")
+    return len([name for name in os.listdir(f"{work}/ckpt/offsets") if name.isdigit()])
+
+
+def test_small_files_share_a_batch_of_daily_users(spark):
+    assert _batches_of_small_files(spark, jobs.daily_users_stream) == 1
