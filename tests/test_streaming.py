@@ -81,3 +81,7 @@ def _batches_of_small_files(spark, job):
 
 def test_small_files_share_a_batch_of_daily_users(spark):
     assert _batches_of_small_files(spark, jobs.daily_users_stream) == 1
+
+
+def test_small_files_share_a_batch_of_transition_counts(spark):
+    assert _batches_of_small_files(spark, jobs.transition_counts_stream) == 1
