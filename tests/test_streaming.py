@@ -85,3 +85,7 @@ def test_small_files_share_a_batch_of_daily_users(spark):
 
 def test_small_files_share_a_batch_of_transition_counts(spark):
     assert _batches_of_small_files(spark, jobs.transition_counts_stream) == 1
+
+
+def test_small_files_share_a_batch_of_weekly_event_counts(spark):
+    assert _batches_of_small_files(spark, jobs.weekly_counts_stream) == 1
