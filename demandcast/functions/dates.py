@@ -101,7 +101,7 @@ def calendar_parts(ts: str | Column) -> dict[str, Column]:
 
 def strip_space(text: str | Column) -> Column:
     """Remove white space at both ends; a null field counts as empty text."""
-    return F.regexp_replace(F.coalesce(_col(text), F.lit("")), r"^\s+|\s+$", "")
+    return F.btrim(F.coalesce(_col(text), F.lit("")), F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_event_time(text: str | Column) -> Column:

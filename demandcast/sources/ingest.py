@@ -44,30 +44,28 @@ TYPED_COLUMNS = (
 CHECKED_FIELDS = ("event_time", "event_type", "product_id", "category_id", "price", "user_id")
 
 
-def _int64(text: str) -> Column:
-    t = strip_space(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+def _int64(text: Column) -> Column:
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def parsed_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_ok_<field>`` flags and parsed ``_v_<field>`` values for every checked field."""
-    etype = F.lower(strip_space("event_type"))
-    price_text = strip_space("price")
+    """Add ``_ok_<field>`` flags and parsed ``_v_<field>`` values for every checked field.
+
+    Each field is stripped, then parsed, then flagged in a step of its own, so no work on it is repeated.
+    """
+    stripped = lines.select("*", *[strip_space(k).alias(f"_t_{k}") for k in CHECKED_FIELDS])
+    text = {k: F.col(f"_t_{k}") for k in CHECKED_FIELDS}
+    etype, price = F.lower(text["event_type"]), text["price"]
     values = {
-        "event_time": parse_event_time("event_time"),
+        "event_time": parse_event_time(text["event_time"]),
         "event_type": F.when(etype.isin(*EVENT_TYPES), etype),
-        "product_id": _int64("product_id"),
-        "category_id": _int64("category_id"),
-        "user_id": _int64("user_id"),
-        "price": F.when(price_text.rlike(PRICE_TEXT) & (price_text != ""), price_text.try_cast("double")),
+        "product_id": _int64(text["product_id"]),
+        "category_id": _int64(text["category_id"]),
+        "user_id": _int64(text["user_id"]),
+        "price": F.when(price.rlike(PRICE_TEXT) & (price != ""), price.try_cast("double")),
     }
-    ok = {k: v.isNotNull() for k, v in values.items()}
-    ok["price"] = price_text.rlike(PRICE_TEXT)
-    return lines.select(
-        "*",
-        *[values[k].alias(f"_v_{k}") for k in CHECKED_FIELDS],
-        *[ok[k].alias(f"_ok_{k}") for k in CHECKED_FIELDS],
-    )
+    parsed = stripped.select(*lines.columns, *[values[k].alias(f"_v_{k}") for k in CHECKED_FIELDS], price.rlike(PRICE_TEXT).alias("_ok_price"))
+    return parsed.select("*", *[F.col(f"_v_{k}").isNotNull().alias(f"_ok_{k}") for k in CHECKED_FIELDS if k != "price"])
 
 
 def _reason() -> Column:

@@ -125,3 +125,9 @@ def test_every_value_comes_back(spark, tmp_path):
         for r in (got[i], got[100 + i]):
             assert (r.brand, r.price, r.user_id) == (brand or None, price, None)
         assert str(got[i].event_time) == when and got[100 + i].event_time is None
+
+
+def test_validation_strips_each_field_once(spark):
+    validated = ingest.validate_lines(spark.createDataFrame(LINES, LINE_SCHEMA).repartition(2))
+    plan = validated._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("coalesce(price") == 1 and plan.count("coalesce(event_time") == 1
