@@ -1,11 +1,16 @@
 import os
+import time
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.llm.language_model import score_texts
+from demandcast.llm.language_model import Model, Table, Tokens, score_texts
 from demandcast.llm.quality import learn_quality, score_quality
 from demandcast.llm.toxicity import score_toxicity
+from demandcast.llm.words import slices
 
 def train():
     return F.crc32(F.col("doc_id").cast("string")) % 5 != 0
@@ -98,3 +103,28 @@ def test_language_model_beats_word_counts_on_held_out_texts(tables):
     rows = score_texts(tables[0], learn).filter("not learned")
     base, score, n = rows.agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first()
     assert (score - base) / n > 0.2
+
+
+def test_language_model_shares_add_up_to_one_at_most(spark):
+    words = [f"w{i}" for i in range(30)]  # made up for the test
+    texts = [(i, " ".join(words[i * k % 30] for k in range(1, 1 + i % 4))) for i in range(300)]
+    single = [(1000 + i, w) for i, w in enumerate(["", *words, "w30", "x"])]
+    got = score_texts(spark.createDataFrame(texts + single, "doc_id long, text string"), F.col("doc_id") < 1000)
+    assert 0.1 < sum(10**r.score for r in got.filter("doc_id >= 1000").collect()) <= 1
+
+
+def test_table_finds_what_is_there():
+    keys = np.random.default_rng(1).permutation(np.arange(50_000, dtype=np.uint64))
+    got, = Table(keys[:20_000], [keys[:20_000].astype(np.int64)], [-1]).find(keys)
+    assert (got[:20_000] == keys[:20_000]).all() and (got[20_000:] == -1).all()
+
+
+def test_language_model_scores_a_megabyte_in_a_second():
+    letters = np.random.default_rng(2).integers(97, 123, 1 << 20, np.uint8)  # made up for the test
+    letters[::7] = 32
+    texts = next(slices(pa.array([letters.tobytes().decode()])))
+    empty = lambda *missing: SimpleNamespace(value=Table(np.empty(0, np.uint64), [np.array([m])[:0] for m in missing], list(missing)))
+    model = Model(empty((1 << 20) - 1, -1, 0.0, True), np.zeros((1, 31)), 10, 5, empty(0.0), empty(1.0))
+    start = time.process_time()
+    scores, *_ = model.score(texts, Tokens.of(texts))
+    assert np.isfinite(scores).all() and time.process_time() - start < 1
