@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.session import materialize
+
 
 def overall_counts(events: DataFrame) -> DataFrame:
     """Row count and exact distinct users and products; a null counts as one value."""
@@ -54,12 +56,18 @@ def duplicate_events(events: DataFrame, position: str = "event_seq") -> DataFram
     """Groups of rows equal in every column except the load position (nulls match nulls).
 
     One row per group of two or more: the smallest position, the group's time,
-    product and user, and the number of copies. The grouping is a hash
-    aggregation with map-side combining, so a hot group costs one row per task.
+    product and user, and the number of copies. Most rows occur once, so the rows
+    are first counted by a hash of 8 bytes, which keeps the tables of that count
+    small; only rows whose hash repeats are grouped by their full content. Both
+    groupings combine rows before they move, so a hot group costs one row per task.
     """
     others = [c for c in events.columns if c != position]
+    content = F.xxhash64(*others)
+    counted = events.groupBy(content.alias("_content")).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = materialize(counted.where(F.col("_rows") >= 2).select("_content"), "repeated_rows")
     return (
-        events.groupBy(*others)
+        events.join(repeated, content == F.col("_content"), "left_semi")
+        .groupBy(*others)
         .agg(F.min(position).alias("first_seq"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("first_seq", "event_time", "product_id", "user_id", "copies")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from demandcast.operators import activity
+from demandcast.operators import activity, profile
 from demandcast.plans import forecasting
 from demandcast.sources.tables import shop_events
+from tests.fixtures import EVENT_SCHEMA
 
 
 def test_approximate_distinct_users_within_bounds(spark, sf01):
@@ -36,3 +37,12 @@ def test_latest_forecast_per_key_and_tie_break(spark):
     latest = forecasting.latest_forecasts(spark.createDataFrame(rows, schema))
     got = {r["product_id"]: r["predicted"] for r in latest.collect()}
     assert got == {7: 3.0, 8: 6.0}
+
+
+def test_duplicates_group_only_rows_that_repeat(spark):
+    # equal but for the position, with nulls and a negative zero, which equals zero
+    event = (dt.datetime(2020, 1, 5), "view", 7, 9, None, None)
+    rows = [(3, *event, 0.0, 1, None, "f"), (2, *event, -0.0, 1, None, "f"), (4, *event, 0.5, 1, None, "f"), (5, *event, None, 1, None, "f")]
+    found = profile.duplicate_events(spark.createDataFrame(rows, EVENT_SCHEMA))
+    assert [(r.first_seq, r.product_id, r.user_id, r.copies) for r in found.collect()] == [(2, 7, 1, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
