@@ -124,49 +124,56 @@ def committed_attempts(spark: SparkSession, store: str) -> DataFrame | None:
     return m.groupBy("src_file").agg(F.min("attempt").alias("attempt"))
 
 
+#: Files that one attempt writes together. Every write costs some seconds, however small its files are.
+FILES_PER_ATTEMPT = 100
+
+
 def incremental_ingest(
     spark: SparkSession, lines: DataFrame, store: str, max_files: int | None = None, before_commit=None
 ) -> int:
     """Load the files of ``lines`` not yet in the store's manifest, in ascending name order.
 
-    Each file's typed rows and quarantine rows are written under a new attempt
-    id, then one manifest row commits both. ``max_files`` bounds the files
-    loaded by this call; calling again resumes. ``before_commit`` is called with
-    the file name between writing and committing. Returns the number of files
-    loaded by this call.
+    The typed rows and quarantine rows of up to FILES_PER_ATTEMPT files are written
+    under a new attempt id, then one manifest row for each file commits both.
+    ``max_files`` bounds the files loaded by this call; calling again resumes.
+    ``before_commit`` is called with each file's name between writing and committing
+    it; if it fails, the files before that one are still committed. Returns the
+    number of files loaded by this call.
     """
     done = committed_attempts(spark, store)
     loaded = set() if done is None else {r[0] for r in done.select("src_file").collect()}
-    count = 0
-    for name in _source_files(lines):
-        if name in loaded:
-            continue
-        if max_files is not None and count >= max_files:
-            break
+    names = [name for name in _source_files(lines) if name not in loaded][:max_files]
+    for start in range(0, len(names), FILES_PER_ATTEMPT):
+        together = names[start : start + FILES_PER_ATTEMPT]
         attempt = uuid.uuid4().hex
-        validated = materialize(ingest.validate_lines(lines.where(F.col("src_file") == name)))
+        validated = materialize(ingest.validate_lines(lines.where(F.col("src_file").isin(together))))
         ingest.typed_events(validated).write.mode("errorifexists").parquet(f"{store}/typed/attempt={attempt}")
         ingest.quarantine(validated).write.mode("errorifexists").parquet(f"{store}/quarantine/attempt={attempt}")
-        if before_commit is not None:
-            before_commit(name)
-        _commit(spark, store, [{"src_file": name, "attempt": attempt}])
-        count += 1
-    return count
+        complete = []
+        try:
+            for name in together:
+                if before_commit is not None:
+                    before_commit(name)
+                complete.append({"src_file": name, "attempt": attempt})
+        finally:
+            if complete:
+                _commit(spark, store, complete)
+    return len(names)
 
 
 def read_committed(spark: SparkSession, store: str, part: str) -> DataFrame:
-    """Rows of ``typed`` or ``quarantine`` from committed attempts only."""
-    attempts = committed_attempts(spark, store)
+    """Rows of ``typed`` or ``quarantine`` from each file's committed attempt only."""
     rows = spark.read.parquet(f"{store}/{part}")
-    keep = F.broadcast(attempts.select("attempt"))
-    return rows.join(keep, "attempt", "left_semi").drop("attempt")
+    keep = F.broadcast(committed_attempts(spark, store))
+    return rows.join(keep, ["attempt", "src_file"], "left_semi").drop("attempt")
 
 
 def ingest_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the event files two at a time, resuming from the manifest, until all are loaded."""
+    """Load a third of the event files (two at least) at a time, resuming from the manifest, until all are loaded."""
     store = new_output_dir(spark, "ingest_incremental")
     lines = event_lines(spark, data_dir)
-    while incremental_ingest(spark, lines, store, max_files=2):
+    third = max(2, -(-len(_source_files(lines)) // 3))
+    while incremental_ingest(spark, lines, store, max_files=third):
         pass
     return read_committed(spark, store, "typed")
 

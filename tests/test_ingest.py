@@ -131,3 +131,14 @@ def test_validation_strips_each_field_once(spark):
     validated = ingest.validate_lines(spark.createDataFrame(LINES, LINE_SCHEMA).repartition(2))
     plan = validated._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("coalesce(price") == 1 and plan.count("coalesce(event_time") == 1
+
+
+def test_many_small_files_are_written_together(spark):
+    # made-up lines: the same valid and invalid ones in each of 30 files
+    lines = spark.createDataFrame([(f"{k:02d}.csv", *line[1:]) for k in range(30) for line in LINES], LINE_SCHEMA)
+    store = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    assert jobs.incremental_ingest(spark, lines, store, max_files=10) == 10
+    assert jobs.incremental_ingest(spark, lines, store) == 20
+    assert len([name for name in os.listdir(f"{store}/typed") if name.startswith("attempt=")]) == 2
+    assert jobs.read_committed(spark, store, "typed").count() == 60
+    assert jobs.read_committed(spark, store, "quarantine").count() == 180
