@@ -145,6 +145,37 @@ def transition_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
+def journey_runs(labelled: DataFrame) -> DataFrame:
+    """Per journey: its ``first`` and ``last`` event in ``labelled`` and its number of transitions of each label."""
+    event = F.struct(*JOURNEY_ORDER, "event_type")
+    return labelled.groupBy(*JOURNEY_KEYS).agg(
+        F.min(event).alias("first"),
+        F.max(event).alias("last"),
+        F.count_if(F.col("session_transition") == VIEW_TO_CART).alias("to_cart"),
+        F.count_if(F.col("session_transition") == CART_TO_PURCHASE_REMOVE).alias("from_cart"),
+    )
+
+
+def join_runs(runs: DataFrame) -> DataFrame:
+    """Per journey: the transitions inside and between its runs, and whether runs ``overlap``, which makes them wrong."""
+    earlier = Window.partitionBy(*JOURNEY_KEYS).orderBy("first.event_time", "first.event_seq").rowsBetween(Window.unboundedPreceding, -1)
+    joined = runs.withColumn("_before", F.max("last").over(earlier))
+    between = transition_label(F.col("_before.event_type"), F.col("first.event_type"))
+    begins, ended = (F.struct(*[F.col(f"{e}.{c}").alias(c) for c in JOURNEY_ORDER]) for e in ("first", "_before"))
+    return joined.groupBy(*JOURNEY_KEYS).agg(
+        (F.sum("to_cart") + F.count_if(between == VIEW_TO_CART)).alias("to_cart"),
+        (F.sum("from_cart") + F.count_if(between == CART_TO_PURCHASE_REMOVE)).alias("from_cart"),
+        F.bool_or(F.col("_before").isNotNull() & (begins <= ended)).alias("overlap"),
+    )
+
+
+def run_counts(journeys: DataFrame) -> DataFrame:
+    """The rows of ``transition_counts`` from joined runs. The first event of every journey has no label."""
+    found = [(F.lit(None).cast("string"), F.lit(0).cast("bigint")), (F.lit(VIEW_TO_CART), F.col("to_cart")), (F.lit(CART_TO_PURCHASE_REMOVE), F.col("from_cart"))]
+    rows = F.array(*[F.struct(label.alias("session_transition"), n.alias("num_sessions")) for label, n in found])
+    return journeys.select(*JOURNEY_KEYS, F.inline(rows)).where("session_transition is null or num_sessions > 0")
+
+
 def filter_transition(counts: DataFrame, label: str = VIEW_TO_CART) -> DataFrame:
     return counts.where(F.col("session_transition") == label)
 

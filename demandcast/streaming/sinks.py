@@ -36,47 +36,28 @@ class BatchLog:
         m = self.committed()
         return m is not None and m.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
-        """Write one batch. With ``partition_by``, rows go below one shared root partitioned by
-        those columns and by the write's attempt id, so readers can prune to the partitions they need."""
+    def write(self, df: DataFrame, batch_id: int) -> None:
         if self._is_committed(batch_id):
             return
-        attempt = f"{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if partition_by:
-            rows = rows.withColumn("attempt", F.lit(attempt))
-            rows.write.mode("append").partitionBy(*partition_by, "attempt").parquet(f"{self.out}/parts")
-            path = attempt
-        else:
-            path = f"{self.out}/data/{attempt}"
-            rows.write.mode("errorifexists").parquet(path)
+        path = f"{self.out}/data/{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(int(batch_id), path)], "batch_id bigint, path string")
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/entry={batch_id:010d}-{uuid.uuid4().hex[:8]}")
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write(df, batch_id)
 
-    def read(self, up_to: int | None = None) -> DataFrame | None:
-        """Rows of committed batches (one write per batch id, ``up_to`` the last), with ``batch_id``."""
+    def read(self, since: int = 0, up_to: int | None = None) -> DataFrame | None:
+        """Rows of committed batches (one write per batch id, from ``since`` to ``up_to``), with ``batch_id``."""
         m = self.committed()
         if m is None:
             return None
+        m = m.where(F.col("batch_id") >= since)
         if up_to is not None:
             m = m.where(F.col("batch_id") <= up_to)
         paths = [r["path"] for r in m.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
         return self.spark.read.parquet(*paths)
 
-    def read_partitioned(self, up_to: int | None = None) -> DataFrame | None:
-        """Rows written with ``partition_by``, from committed attempts only (pruned by attempt)."""
-        m = self.committed()
-        if m is None:
-            return None
-        if up_to is not None:
-            m = m.where(F.col("batch_id") <= up_to)
-        attempts = [r["path"] for r in m.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
-        rows = self.spark.read.parquet(f"{self.out}/parts")
-        return rows.where(F.col("attempt").isin(attempts)).drop("attempt")
-
 
 def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The values of each key from the latest batch that changed it."""

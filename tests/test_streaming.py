@@ -89,3 +89,14 @@ def test_small_files_share_a_batch_of_transition_counts(spark):
 
 def test_small_files_share_a_batch_of_weekly_event_counts(spark):
     assert _batches_of_small_files(spark, jobs.weekly_counts_stream) == 1
+
+
+def test_a_batch_of_transition_counts_handles_only_its_own_events(spark):
+    # the journey of user 100 on product 1 goes on in the second batch
+    events = edge_events(spark).where("user_id = 100 and product_id = 1")
+    step = jobs.JourneyRuns(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    for batch_id, part in enumerate(("event_seq <= 1", "event_seq > 1")):
+        step(events.where(part).select(*jobs.JOURNEY_COLUMNS), batch_id)
+    runs = {r.batch_id: (r.first.event_seq, r.last.event_seq, r.to_cart, r.from_cart) for r in step.runs.read().collect()}
+    assert runs == {0: (1, 1, 0, 0), 1: (2, 10, 1, 1)}
+    _same(step.result(), funnel.transition_counts(funnel.label_transitions(events)))
