@@ -91,6 +91,15 @@ def test_small_files_share_a_batch_of_weekly_event_counts(spark):
     assert _batches_of_small_files(spark, jobs.weekly_counts_stream) == 1
 
 
+def test_weekly_counts_keep_no_row_of_state_per_key(spark):
+    events = _late_events(spark)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _land(events, f"{work}/landing", 0)
+    got = jobs.weekly_counts_stream(jobs.file_stream(spark, f"{work}/landing/*", events.schema), f"{work}/out", f"{work}/ckpt")
+    _same(got, features.weekly_counts(events))
+    assert not os.path.exists(f"{work}/ckpt/state")
+
+
 def test_a_batch_of_transition_counts_handles_only_its_own_events(spark):
     # the journey of user 100 on product 1 goes on in the second batch
     events = edge_events(spark).where("user_id = 100 and product_id = 1")
